@@ -36,13 +36,13 @@ def date_text(c: str | Column) -> Column:
 def normalize_text(c: str | Column) -> Column:
     """Lower-cased text with every whitespace run replaced by one space."""
     s = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(F.lower(s), r"\s+", " ")
+    return F.regexp_replace(F.lower(s), r"(?U)\s+", " ")
 
 
 def word_count(c: str | Column) -> Column:
     """Number of maximal runs of non-whitespace characters."""
     s = F.col(c) if isinstance(c, str) else c
-    return F.size(F.regexp_extract_all(s, F.lit(r"(?U)\S+"), 0))
+    return F.regexp_count(s, F.lit(r"(?U)\S+"))
 
 
 def whole_years(born: str | Column, as_of: Column) -> Column:

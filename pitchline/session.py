@@ -18,12 +18,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is ``spark.checkpoint.dir``. On a local master with no such setting
-    a fresh temporary folder is taken and recorded in the session; on a
+    a fresh temporary folder is taken and set as the context's checkpoint folder; on a
     cluster the setting must be given, since a machine-local folder would
     not survive the loss of an executor.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(d)
         if d.startswith("file:"):
             d = d[len("file:"):]
         return d
@@ -31,8 +34,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     d = tempfile.mkdtemp(prefix="pitchline-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    sc.setCheckpointDir(d)
     return d
 
 
