@@ -46,34 +46,36 @@ def connected_components(memberships: DataFrame, node: str, via: str,
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iterations: int = 200) -> DataFrame:
+             tol: float = 1e-10, max_iterations: int = 1000, check_every: int = 5) -> DataFrame:
     """PageRank over weighted edges (src, dst, weight) and a node list (node).
 
     A node without out-edges spreads its score evenly over all nodes. Each
     iteration is one join of scores with normalised edges and one
-    aggregation by destination; the dangling mass and node count are
-    scalars combined through a one-row broadcast.
+    aggregation by destination; the dangling mass is a scalar combined
+    through a one-row broadcast. An iteration reads the previous scores
+    twice, so each one is checkpointed to keep the plan from doubling;
+    every ``check_every`` iterations the L1 change is measured.
     """
     nodes = _cut(nodes.select("node").distinct())
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = _cut(edges.join(out, "src").select(
         "src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
-    has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    has_out = _cut(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")))
     ranks = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
-    for _ in range(max_iterations):
+    for i in range(1, max_iterations + 1):
         flow = (norm.join(ranks.withColumnRenamed("node", "src"), "src")
                 .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
         dangling = (ranks.join(has_out, "node", "left").where(F.col("has_out").isNull())
                     .agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dm")))
-        new = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-               .crossJoin(F.broadcast(dangling))
-               .select("node", ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0))
-                                                              + F.col("dm") / n)).alias("score")))
-        new = _cut(new)
-        delta = (new.join(ranks.withColumnRenamed("score", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
+        new = _cut(nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+                   .crossJoin(F.broadcast(dangling))
+                   .select("node", ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0))
+                                                                  + F.col("dm") / n)).alias("score")))
+        if i % check_every == 0:
+            delta = (new.join(ranks.withColumnRenamed("score", "old"), "node")
+                     .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
+            if delta is None or delta * check_every < tol:
+                return new
         ranks = new
-        if delta is None or delta < tol:
-            break
     return ranks
