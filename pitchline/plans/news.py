@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import normalize_text, trim_id, word_count
+from pitchline.operators.similarity import near_duplicates
 from pitchline.sources.tables import Tables
 
 # Example search term used when the search job is run without one.
@@ -98,6 +99,13 @@ def player_news_mentions(player: DataFrame, article: DataFrame) -> DataFrame:
         F.max("published").alias("last_seen"))
 
 
+def near_duplicate_articles(article: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of different articles whose bodies are near copies (3-word shingles)."""
+    a = distinct_articles(article).select("article_id", "body").dropDuplicates(["article_id"])
+    pairs = near_duplicates(a, "article_id", "body", threshold)
+    return pairs.select(F.col("a").alias("article_a"), F.col("b").alias("article_b"), "similarity")
+
+
 # ---------------------------------------------------------------- jobs
 
 def club_news_volume_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,6 +120,10 @@ def news_search_job(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM
     return news_search(Tables(spark, base_dir).article, term)
 
 
+def near_duplicate_articles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return near_duplicate_articles(Tables(spark, base_dir).article)
+
+
 def player_news_mentions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return player_news_mentions(t.player, t.article)
