@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,27 +93,34 @@ def match_outcome_model(match_result: DataFrame, cutoff: dt.date = DEFAULT_CUTOF
 
 
 def player_value_model(player: DataFrame, player_stat: DataFrame,
-                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+                       as_of: dt.date = DEFAULT_AS_OF, reg: float = 0.1) -> DataFrame:
     """Market value of every player, learned where known and estimated where not.
 
-    Features: age on ``as_of``, role, and career totals; a gradient-boosted
-    regression on log market value is fitted to players with a known
-    positive value. Returns (player_id, role, age, market_value,
-    estimated_value, estimated) where ``estimated`` marks unknown values.
+    Features: age on ``as_of``, role (one-hot), log career totals and goals
+    per period. A ridge-regularised linear regression on log market value
+    is fitted to players with a known positive value; the regularisation
+    keeps estimates near the typical value when the features carry little
+    signal. Returns (player_id, role, age, market_value, estimated_value,
+    estimated) where ``estimated`` marks players whose value was unknown.
     """
     p = (distinct_players(player).dropDuplicates(["player_id"])
          .select("player_id", "role", "market_value", age_at("birth_date", as_of).alias("age")))
     totals = player_career_totals(player_stat).drop("first_start", "last_end")
     stat_cols = ["periods", "goals", "assists", "yellow_cards", "red_cards", "goals_conceded"]
     d = p.join(totals, "player_id", "left").fillna(0, subset=stat_cols)
-    d = d.withColumn("role_label", F.coalesce("role", F.lit("?")))
+    for c in stat_cols:
+        d = d.withColumn(f"log_{c}", F.log1p(F.col(c).cast("double")))
+    d = (d.withColumn("goals_per_period",
+                      F.when(F.col("periods") > 0, F.col("goals") / F.col("periods")).otherwise(0.0))
+         .withColumn("role_label", F.coalesce("role", F.lit("?"))))
     shared_dir(player.sparkSession)
     d = d.checkpoint(eager=True)
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="role_label", outputCol="role_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["role_ix"], outputCols=["role_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["age", "role_vec", *stat_cols], outputCol="x"),
-        GBTRegressor(featuresCol="x", labelCol="y", maxIter=30, maxDepth=4, seed=7)])
+        VectorAssembler(inputCols=["age", "role_vec", *[f"log_{c}" for c in stat_cols], "goals_per_period"],
+                        outputCol="x"),
+        LinearRegression(featuresCol="x", labelCol="y", regParam=reg, standardization=True)])
     known = d.where(F.col("market_value") > 0).withColumn("y", F.log(F.col("market_value").cast("double")))
     model = pipe.fit(known)
     out = model.transform(d.withColumn("y", F.lit(0.0)))
