@@ -193,7 +193,8 @@ def all_season_standings(match_result: DataFrame, competition: DataFrame) -> Dat
 def points_progression(match_result: DataFrame, competition: DataFrame) -> DataFrame:
     """Running points of each club after each of its matches in a season."""
     sides = club_sides(labelled_matches(match_result, competition), GROUP)
-    w = Window.partitionBy(*GROUP, "team").orderBy("match_date", "home_team")
+    # A club recorded as playing itself has two rows for one match: home first.
+    w = Window.partitionBy(*GROUP, "team").orderBy("match_date", "home_team", F.desc("is_home"))
     pts = points(F.col("scored"), F.col("conceded"))
     return sides.select(
         *GROUP, "team", F.row_number().over(w).alias("match_no"), "match_date",
@@ -470,7 +471,7 @@ SELECT zone_name, division, season, team,
        CAST(sum(CASE WHEN scored > conceded THEN 3 WHEN scored = conceded THEN 1 ELSE 0 END)
             OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS points_total
 FROM sides
-WINDOW w AS (PARTITION BY zone_name, division, season, team ORDER BY match_date, mkey)"""
+WINDOW w AS (PARTITION BY zone_name, division, season, team ORDER BY match_date, mkey, is_home DESC)"""
 
 HOME_AWAY_SPLIT_SQL = f"""
 {_GROUP_SIDES}
