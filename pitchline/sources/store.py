@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,9 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
     positive value, distinct clubs) flag rows; the feeds keep their latest
     report per key; rows sharing a key with different content are
     quarantined; then every row whose reference finds no loaded parent.
-    Clean tables go to ``out_dir/clean/<table>``, quarantined rows with their
+    Each row carries the first rule it fails through one left join per
+    reference, and the decided table is persisted once and written twice:
+    clean rows to ``out_dir/clean/<table>``, quarantined rows with their
     table and first failed rule to ``out_dir/quarantine/<table>``. Returns
     (table, loaded, quarantined).
     """
@@ -121,40 +124,42 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
         df = raw[name]
         for c in [c for (t, c) in PERSON_IDS if t == name]:
             df = df.withColumn(c, trim_id(c))
-        df = df.distinct()
-        flagged = df.withColumn("rule", first_failure(row_rules(name, as_of)))
+        cols = df.columns
+        flagged = df.distinct().withColumn("rule", first_failure(row_rules(name, as_of)))
         ok = flagged.where(F.col("rule").isNull()).drop("rule")
-        bad = [flagged.where(F.col("rule").isNotNull())]
         key = PRIMARY_KEYS[name]
         if name in _LATEST:
-            rest = [c for c in ok.columns if c not in key and c not in _LATEST[name]]
-            ok = latest_per_key(ok, key, _LATEST[name], rest).select(*df.columns)
-        versions = ok.groupBy(*key).agg(F.count("*").alias("_v"))
-        conflict = ok.join(versions.where("_v > 1").drop("_v"), key, "left_semi")
-        ok = ok.join(versions.where("_v > 1").drop("_v"), key, "left_anti")
-        bad.append(conflict.withColumn("rule", F.lit("primary_key")))
-        for fk in FOREIGN_KEYS:
-            if fk.child != name or fk.parent not in loaded:
-                continue
-            cols = list(fk.columns)
-            parent = loaded[fk.parent].select(
-                *[F.col(p).alias(c) for p, c in zip(fk.parent_columns, cols)]).distinct()
+            rest = [c for c in cols if c not in key and c not in _LATEST[name]]
+            ok = latest_per_key(ok, key, _LATEST[name], rest).select(*cols)
+        versions = ok.groupBy(*key).agg(F.count("*").alias("_versions"))
+        ok = (ok.join(versions, key)
+              .withColumn("rule", F.when(F.col("_versions") > 1, F.lit("primary_key")))
+              .drop("_versions"))
+        for i, fk in enumerate(f for f in FOREIGN_KEYS if f.child == name and f.parent in loaded):
+            fcols = list(fk.columns)
+            found = f"_found{i}"
+            parent = (loaded[fk.parent]
+                      .select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fcols)])
+                      .distinct().withColumn(found, F.lit(True)))
             present = F.lit(True)
-            for c in cols:
+            for c in fcols:
                 present = present & F.col(c).isNotNull()
-            checked = ok.where(present)
-            orphans = checked.join(parent, cols, "left_anti")
-            bad.append(orphans.withColumn("rule", F.lit("foreign_key:" + ",".join(cols))))
-            ok = ok.where(~present).unionByName(checked.join(parent, cols, "left_semi"))
+            ok = (ok.join(parent, fcols, "left")
+                  .withColumn("rule", F.coalesce(
+                      F.col("rule"), F.when(present & F.col(found).isNull(),
+                                            F.lit("foreign_key:" + ",".join(fcols)))))
+                  .drop(found))
+        decided = (flagged.where(F.col("rule").isNotNull()).select(*cols, "rule")
+                   .unionByName(ok.select(*cols, "rule"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
         clean_path = os.path.join(out_dir, "clean", name)
-        ok.write.mode("overwrite").parquet(clean_path)
-        loaded[name] = spark.read.parquet(clean_path)
-        q = bad[0]
-        for b in bad[1:]:
-            q = q.unionByName(b)
+        decided.where(F.col("rule").isNull()).select(*cols).write.mode("overwrite").parquet(clean_path)
         q_path = os.path.join(out_dir, "quarantine", name)
-        (q.select(F.lit(name).alias("table"), "rule", F.to_json(F.struct(*df.columns)).alias("row"))
+        (decided.where(F.col("rule").isNotNull())
+         .select(F.lit(name).alias("table"), "rule", F.to_json(F.struct(*cols)).alias("row"))
          .write.mode("overwrite").parquet(q_path))
+        decided.unpersist()
+        loaded[name] = spark.read.parquet(clean_path)
         report.append(
             loaded[name].agg(F.count("*").alias("loaded"))
             .crossJoin(spark.read.parquet(q_path).agg(F.count("*").alias("quarantined")))

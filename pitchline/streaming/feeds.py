@@ -10,15 +10,11 @@ never doubles a row) and a reader takes the latest batch's row per key.
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from pitchline.functions import trim_id, utc_date
@@ -33,10 +29,6 @@ from pitchline.sources.tables import Tables
 MATCH_KEY = ["match_date", "home_team"]
 BID_KEY = ["player_id", "team"]
 
-# Python functions of this module run inside tasks; ship their code with the
-# tasks so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["*"]))
-
 
 def feed_stream(spark: SparkSession, base_dir: str, name: str,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -253,79 +245,67 @@ def late_report_monitor(stream: DataFrame, root: str, max_delay_days: int = 2) -
 
 # ---------------------------------------------------------------- score corrections
 
-CORRECTION_OUT = T.StructType([T.StructField(n, t) for n, t in [
-    ("match_date", T.DateType()), ("home_team", T.StringType()), ("rec_us", T.LongType()),
-    ("old_home", T.ShortType()), ("old_away", T.ShortType()),
-    ("new_home", T.ShortType()), ("new_away", T.ShortType())]])
-CORRECTION_STATE = T.StructType([T.StructField("reports", T.StringType())])
+REPORT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("match_date", T.DateType()), ("home_team", T.StringType()), ("recorded_at", T.TimestampType()),
+    ("home_score", T.ShortType()), ("away_score", T.ShortType()), ("away_team", T.StringType())]])
 CORRECTION_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("match_date", T.DateType()), ("home_team", T.StringType()), ("recorded_at", T.TimestampType()),
     ("old_home", T.ShortType()), ("old_away", T.ShortType()),
     ("new_home", T.ShortType()), ("new_away", T.ShortType()), ("version", T.LongType())]])
 
 
-def corrections_of(reports: list) -> list:
-    """Reports (rec_us, home, away, away_team) of one match -> score changes.
+def corrections(reports: DataFrame) -> DataFrame:
+    """Reports that change their match's score, with the score they replace.
 
-    Reports are ordered by time, then home score, away score and away club;
-    a report is a correction when its score differs from the one before.
+    Distinct reports of each match are ordered by time, then home score,
+    away score and away club; the window is partitioned by match, and a
+    match has only a handful of reports.
     """
-    rows = sorted(set(tuple(r) for r in reports))
-    out = []
-    for prev, cur in zip(rows, rows[1:]):
-        if (prev[1], prev[2]) != (cur[1], cur[2]):
-            out.append((cur[0], prev[1], prev[2], cur[1], cur[2]))
-    return out
-
-
-def _track_corrections(key, batches, state):
-    """Per match: merge new reports into the kept ones and emit all its corrections."""
-    reports = json.loads(state.get[0]) if state.exists else []
-    before = len(reports)
-    for pdf in batches:
-        reports.extend(pdf[["rec_us", "home_score", "away_score", "away_team"]].itertuples(index=False, name=None))
-    reports = sorted(set((int(a), int(b), int(c), str(d)) for a, b, c, d in reports))
-    state.update((json.dumps(reports),))
-    if len(reports) == before:
-        return
-    fixes = corrections_of(reports)
-    if fixes:
-        yield pd.DataFrame({
-            "match_date": [key[0]] * len(fixes), "home_team": [key[1]] * len(fixes),
-            "rec_us": [f[0] for f in fixes], "old_home": [f[1] for f in fixes],
-            "old_away": [f[2] for f in fixes], "new_home": [f[3] for f in fixes],
-            "new_away": [f[4] for f in fixes]})
+    w = Window.partitionBy(*MATCH_KEY).orderBy("recorded_at", "home_score", "away_score", "away_team")
+    r = (reports.distinct()
+         .withColumn("old_home", F.lag("home_score").over(w))
+         .withColumn("old_away", F.lag("away_score").over(w)))
+    changed = (F.col("old_home").isNotNull()
+               & ((F.col("old_home") != F.col("home_score")) | (F.col("old_away") != F.col("away_score"))))
+    return r.where(changed).select(*MATCH_KEY, "recorded_at", "old_home", "old_away",
+                                   F.col("home_score").alias("new_home"), F.col("away_score").alias("new_away"))
 
 
 def score_correction_log(stream: DataFrame, root: str) -> DataFrame:
     """Log every report that changes a match's score, with the score it replaces.
 
-    The result depends only on report times, not on arrival: a state per
-    match keeps its distinct reports, and each batch re-emits the full
-    correction list of every match it touched, stamped with the batch id;
-    the log's reader keeps, per match, the list of its latest batch.
+    The result depends only on report times, not on arrival. Each micro-batch
+    appends its scored reports to a report log, then recomputes the full
+    correction list of every match it touched from that log and writes it
+    stamped with the batch id; the reader keeps, per match, the list of the
+    latest batch that touched it. A report arriving late therefore moves
+    its match's corrections to the right place.
     """
     spark = stream.sparkSession
     scored = (stream.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-              .select("match_date", "home_team", F.unix_micros("recorded_at").alias("rec_us"),
-                      "home_score", "away_score", "away_team"))
-    fixes = scored.groupBy("match_date", "home_team").applyInPandasWithState(
-        _track_corrections, CORRECTION_OUT, CORRECTION_STATE, "update", GroupStateTimeout.NoTimeout)
+              .select(*[f.name for f in REPORT_SCHEMA.fields]))
+    reports_path = os.path.join(root, "reports")
     path = os.path.join(root, "corrections")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("match_date", "home_team", F.timestamp_micros("rec_us").alias("recorded_at"),
-                      "old_home", "old_away", "new_home", "new_away", F.lit(batch_id).alias("version"))
-         .drop("version").write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}")))
-
-    _run(fixes.writeStream.outputMode("update").foreachBatch(write),
-         os.path.join(root, "_checkpoints"), "corrections")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(reports_path, f"batch_id={batch_id}"))
+        logged = T.StructType(REPORT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+        log = (spark.read.schema(logged).parquet(reports_path)
+               .where(F.col("batch_id") <= batch_id).drop("batch_id"))
+        touched = batch.select(*MATCH_KEY).distinct()
+        fixes = corrections(log.join(touched, MATCH_KEY, "left_semi"))
+        marks = touched.select(*MATCH_KEY, F.lit(None).cast("timestamp").alias("recorded_at"))
+        (fixes.unionByName(marks, allowMissingColumns=True)
+         .write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}")))
+
+    _run(scored.writeStream.foreachBatch(update), os.path.join(root, "_checkpoints"), "corrections")
     try:
         h = spark.read.schema(CORRECTION_SCHEMA).parquet(path)
     except AnalysisException:
         h = spark.createDataFrame([], CORRECTION_SCHEMA)
     last = h.groupBy(*MATCH_KEY).agg(F.max("version").alias("version"))
-    return h.join(last, [*MATCH_KEY, "version"], "left_semi").drop("version")
+    return (h.join(last, [*MATCH_KEY, "version"], "left_semi")
+            .where(F.col("recorded_at").isNotNull()).drop("version"))
 
 
 # ---------------------------------------------------------------- jobs
