@@ -46,10 +46,13 @@ def elo_ratings(match_result: DataFrame, k: float = 20.0, home_advantage: float
     """
     m = played_matches(match_result).select("match_date", "home_team", "away_team",
                                             "home_score", "away_score")
-    m = m.withColumn("_mid", F.concat_ws("|", F.col("match_date").cast("string"), "home_team"))
-    sides = m.select(F.col("home_team").alias("team"), "_mid").unionByName(
-        m.select(F.col("away_team").alias("team"), "_mid"))
-    comp = connected_components(sides, "team", "_mid")
+    # Clubs are linked through the pairs that met; a pair is one link however often it met.
+    pairs = m.select(F.least("home_team", "away_team").alias("a"),
+                     F.greatest("home_team", "away_team").alias("b")).distinct()
+    pairs = pairs.withColumn("_pair", F.concat_ws("|", "a", "b"))
+    sides = pairs.select(F.col("a").alias("team"), "_pair").unionByName(
+        pairs.select(F.col("b").alias("team"), "_pair"))
+    comp = connected_components(sides, "team", "_pair")
     tagged = m.join(comp.withColumnRenamed("team", "home_team"), "home_team")
     return tagged.groupBy("component").applyInPandas(
         lambda pdf: elo_of_component(pdf, k, home_advantage), ELO_OUT)
