@@ -146,8 +146,23 @@ def coaches_of_home_attack(match_result: DataFrame, team: DataFrame, coach: Data
     return _coaches_of(clubs, team, coach)
 
 
+def stadium_sharing(team: DataFrame) -> DataFrame:
+    """Stadiums (stadium, city as stored in the club table) used by two or more clubs.
+
+    The clubs of one stadium are few, so their sorted names are gathered
+    into one array per stadium.
+    """
+    return (team.groupBy("stadium", "city")
+            .agg(F.count("*").alias("n_teams"), F.array_sort(F.collect_list("name")).alias("teams"))
+            .where(F.col("n_teams") >= 2))
+
+
 # ---------------------------------------------------------------- jobs
 
+def stadium_sharing_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stadium_sharing(Tables(spark, base_dir).team)
+
+
 def player_career_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return player_career_totals(Tables(spark, base_dir).player_stat)
 
@@ -252,3 +267,7 @@ COACHES_OF_SCORERS_SQL = _COACHES.format(clubs=f"""
 COACHES_OF_HOME_ATTACK_SQL = _COACHES.format(clubs=f"""
   SELECT home_team FROM ({_CUR}) WHERE home_score > away_score GROUP BY home_team
   HAVING avg(home_score) > 2 * (SELECT avg(home_score) FROM ({_CUR}))""")
+
+STADIUM_SHARING_SQL = """
+SELECT stadium, city, count(*) AS n_teams, list_sort(list(name)) AS teams
+FROM team GROUP BY stadium, city HAVING count(*) >= 2"""

@@ -22,6 +22,7 @@ CASES = [
     (P.contract_expiries_job, P.CONTRACT_EXPIRIES_SQL),
     (P.free_agents_job, P.FREE_AGENTS_SQL),
     (P.goalkeeper_records_job, P.GOALKEEPER_RECORDS_SQL),
+    (P.stadium_sharing_job, P.STADIUM_SHARING_SQL),
     (P.coaches_of_scorers_job, P.COACHES_OF_SCORERS_SQL),
     (P.coaches_of_home_attack_job, P.COACHES_OF_HOME_ATTACK_SQL),
     (T.transfer_rumours_job, T.TRANSFER_RUMOURS_SQL),
