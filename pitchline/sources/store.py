@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -118,9 +119,10 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
     (table, loaded, quarantined).
     """
     spark = next(iter(raw.values())).sparkSession
-    report = []
     loaded: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
+    report: dict[str, DataFrame] = {}
+
+    def load_one(name: str) -> None:
         df = raw[name]
         for c in [c for (t, c) in PERSON_IDS if t == name]:
             df = df.withColumn(c, trim_id(c))
@@ -135,7 +137,7 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
         ok = (ok.join(versions, key)
               .withColumn("rule", F.when(F.col("_versions") > 1, F.lit("primary_key")))
               .drop("_versions"))
-        for i, fk in enumerate(f for f in FOREIGN_KEYS if f.child == name and f.parent in loaded):
+        for i, fk in enumerate(f for f in FOREIGN_KEYS if f.child == name and f.parent != name):
             fcols = list(fk.columns)
             found = f"_found{i}"
             parent = (loaded[fk.parent]
@@ -160,16 +162,30 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
          .write.mode("overwrite").parquet(q_path))
         decided.unpersist()
         loaded[name] = spark.read.parquet(clean_path)
-        report.append(
-            loaded[name].agg(F.count("*").alias("loaded"))
-            .crossJoin(spark.read.parquet(q_path).agg(F.count("*").alias("quarantined")))
-            .select(F.lit(name).alias("table"), "loaded", "quarantined"))
-    out = report[0]
-    for r in report[1:]:
-        out = out.unionByName(r)
+        report[name] = (loaded[name].agg(F.count("*").alias("loaded"))
+                        .crossJoin(spark.read.parquet(q_path).agg(F.count("*").alias("quarantined")))
+                        .select(F.lit(name).alias("table"), "loaded", "quarantined"))
+
+    # Tables whose parents are all loaded are independent Spark jobs; each
+    # level of the reference graph is submitted at once from a thread pool.
+    for level in load_levels():
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            list(pool.map(load_one, level))
+    out = report[LOAD_ORDER[0]]
+    for name in LOAD_ORDER[1:]:
+        out = out.unionByName(report[name])
     return out
 
 
+def load_levels() -> list[list[str]]:
+    """Tables grouped so that every table's parents are in an earlier group."""
+    level: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        parents = [fk.parent for fk in FOREIGN_KEYS if fk.child == name and fk.parent != name]
+        level[name] = 1 + max((level[p] for p in parents), default=-1)
+    return [[t for t in LOAD_ORDER if level[t] == i] for i in range(max(level.values()) + 1)]
+
+
 def read_raw_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """Read all eleven tables with their declared schema, failing before any write
     if a file is missing or stores a column under an incompatible type."""
