@@ -65,7 +65,7 @@ def current_bids(transfer: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the two current-state relations, used
-# as common table expressions by the reference SQL of the analyses.
+# as common table expressions by the result SQL of the analyses.
 CURRENT_MATCHES_SQL = """
 SELECT match_date, home_team, away_team, home_score, away_score, zone_name, division, recorded_at
 FROM match_result

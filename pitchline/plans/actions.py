@@ -194,7 +194,7 @@ def delete_cascade_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return delete_cascade(t, _coachless_clubs(t))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL for the default parameter sets; tables are views under their names.
 
 NO_ACTION_GUARD_SQL = """

@@ -290,7 +290,7 @@ def check_distinct_teams_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return check_distinct_teams(Tables(spark, base_dir).match_result)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL; tables are views under their names. Built from the schema
 # rules so each statement lists every table and column it covers.
 

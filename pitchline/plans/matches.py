@@ -147,7 +147,7 @@ def scoreline_lookup_job(spark: SparkSession, base_dir: str, home_score: int = D
     return scoreline_lookup(Tables(spark, base_dir).match_result, home_score, away_score)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL for the default parameters; tables are views under their names.
 
 _PLAYED = f"SELECT * FROM ({_CUR}) WHERE home_team <> away_team"

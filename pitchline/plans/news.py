@@ -129,7 +129,7 @@ def player_news_mentions_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return player_news_mentions(t.player, t.article)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL for the default parameters; tables are views under their names.
 
 AUTHOR_ACTIVITY_SQL = """

@@ -77,7 +77,7 @@ def match_crews_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return match_crews(t.officiating, t.match_result)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL; tables are views under their names.
 
 _OFF = "SELECT DISTINCT * REPLACE (rtrim(referee_id) AS referee_id) FROM officiating"

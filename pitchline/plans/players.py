@@ -203,7 +203,7 @@ def coaches_of_home_attack_job(spark: SparkSession, base_dir: str,
     return coaches_of_home_attack(t.match_result, t.team, t.coach, multiplier)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL for the default parameters; tables are views under their names.
 
 _STATS = "SELECT DISTINCT * REPLACE (rtrim(player_id) AS player_id) FROM player_stat"

@@ -2,7 +2,7 @@
 
 Each analysis is a function from DataFrames to a DataFrame; the ``*_job``
 functions read the tables from a folder and call it with the given
-parameters. ``literal`` variants reproduce the original scripts' SQL as
+parameters. ``literal`` variants reproduce the classic view-based SQL formulation as
 written, including its quirks (null club names, split rows, inferred losses,
 cup finals picked by month order).
 """
@@ -109,7 +109,7 @@ def team_draws_literal(season: DataFrame) -> DataFrame:
 
 
 def league_table_literal(season: DataFrame) -> DataFrame:
-    """The league table as the original script computes it.
+    """The league table as the classic view-based SQL computes it.
 
     Wins and draws views are full-joined on non-null club names, keeping the
     wins side's name; losses are inferred from a balanced-schedule formula,
@@ -254,7 +254,7 @@ def cup_winners(match_result: DataFrame, competition: DataFrame, zone: str,
 
 def cup_winners_literal(match_result: DataFrame, competition: DataFrame, zone: str,
                         division: int = 0, day_order: str = "desc") -> DataFrame:
-    """Cup winners as the original script computes them.
+    """Cup winners as the classic view-based SQL computes them.
 
     Matches are sorted by month, year and day (day direction per
     ``day_order``), then home club, and the first K are kept, K being the
@@ -367,7 +367,7 @@ def cup_winners_literal_job(spark: SparkSession, base_dir: str, zone: str | None
                                day_order)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL stating what the analyses return for the default parameters;
 # tables are views under their own names.
 

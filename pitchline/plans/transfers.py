@@ -125,7 +125,7 @@ def approx_top_rumoured_players_job(spark: SparkSession, base_dir: str) -> DataF
     return approx_top_rumoured_players(Tables(spark, base_dir).transfer)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB SQL for the default parameters; tables are views under their names.
 
 TRANSFER_RUMOURS_SQL = f"""

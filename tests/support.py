@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same files."""
+"""Comparing a Spark result with SQL run by DuckDB over the same files."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Match, player, transfer and officiating analyses against their reference SQL."""
+"""Match, player, transfer and officiating analyses against their result SQL."""
 
 import pytest
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_result_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     rows = assert_same(job(spark, base), base, sql)
     if which == "sf_mid":

@@ -1,4 +1,4 @@
-"""Violation reports against reference SQL, and injected faults being found."""
+"""Violation reports against result SQL, and injected faults being found."""
 
 import datetime as dt
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_result_sql(spark, request, which, job, sql):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), base, sql)
 

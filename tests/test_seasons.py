@@ -1,4 +1,4 @@
-"""Season analyses against their reference SQL, plus the laws a league table obeys."""
+"""Season analyses against their result SQL, plus the laws a league table obeys."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql, ordered):
+def test_matches_result_sql(spark, request, which, job, sql, ordered):
     base = request.getfixturevalue(which)
     assert_same(job(spark, base), base, sql, ordered=ordered)
 
