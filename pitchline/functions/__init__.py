@@ -9,11 +9,10 @@ from pitchline.functions.columns import (
     result_letter,
     trim_id,
     utc_date,
-    whole_years,
     word_count,
 )
 
 __all__ = [
     "date_text", "key_text", "month_day", "normalize_text", "points",
-    "result_letter", "trim_id", "utc_date", "whole_years", "word_count",
+    "result_letter", "trim_id", "utc_date", "word_count",
 ]

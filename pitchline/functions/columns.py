@@ -45,12 +45,6 @@ def word_count(c: str | Column) -> Column:
     return F.regexp_count(s, F.lit(r"(?U)\S+"))
 
 
-def whole_years(born: str | Column, as_of: Column) -> Column:
-    """Whole years completed between a birth date and a reference day."""
-    b = F.col(born) if isinstance(born, str) else born
-    return F.floor(F.months_between(as_of, b) / 12).cast("int")
-
-
 def points(scored: Column, conceded: Column) -> Column:
     """League points a side takes from one match: 3 a win, 1 a draw."""
     return F.when(scored > conceded, 3).when(scored == conceded, 1).otherwise(0)

@@ -30,8 +30,7 @@ from pitchline.schema import (
 from pitchline.sources.tables import Tables
 
 
-def _union(frames: list[DataFrame], schema_of: DataFrame | None = None) -> DataFrame:
-    frames = [f for f in frames if f is not None]
+def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 

@@ -22,17 +22,25 @@ def distinct_articles(article: DataFrame) -> DataFrame:
 
 
 def club_news_volume(article: DataFrame) -> DataFrame:
-    """Monthly articles, distinct authors and words written about each club."""
-    a = distinct_articles(article).withColumn("month", F.trunc("published", "month"))
-    return a.groupBy("team", "month").agg(
-        F.count_distinct("article_id").alias("articles"),
+    """Monthly articles, distinct authors and words written about each club.
+
+    Words are counted where each row is read; repeated rows of an article
+    are copies, so only the small per-article facts are shuffled to drop
+    them, never the bodies.
+    """
+    facts = (article.select("article_id", "team", "author",
+                            F.trunc("published", "month").alias("month"),
+                            word_count("body").alias("words"))
+             .dropDuplicates(["article_id"]))
+    return facts.groupBy("team", "month").agg(
+        F.count("*").alias("articles"),
         F.count_distinct("author").alias("authors"),
-        F.sum(word_count("body")).cast("bigint").alias("words"))
+        F.sum("words").cast("bigint").alias("words"))
 
 
 def author_activity(article: DataFrame) -> DataFrame:
     """Articles, clubs covered and active period of each author."""
-    a = distinct_articles(article)
+    a = article.select("article_id", "published", "author", "team").distinct()
     return a.groupBy("author").agg(
         F.count_distinct("article_id").alias("articles"),
         F.count_distinct("team").alias("teams"),
@@ -54,13 +62,10 @@ def news_search(article: DataFrame, term: str) -> DataFrame:
     t = " ".join(term.lower().split())
     if not t:
         raise ValueError("term must not be empty")
-    a = (distinct_articles(article).select("article_id", "published", "team", "body")
-         .dropDuplicates(["article_id"]))
     pattern = _literal(F.lit(t))
-    body = normalize_text("body")
-    return (a.select("article_id", "published", "team",
-                     F.regexp_count(body, pattern).cast("bigint").alias("occurrences"))
-            .where(F.col("occurrences") > 0))
+    counted = article.select("article_id", "published", "team",
+                             F.regexp_count(normalize_text("body"), pattern).cast("bigint").alias("occurrences"))
+    return counted.where(F.col("occurrences") > 0).dropDuplicates(["article_id"])
 
 
 def _tokens(c) -> "F.Column":
