@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchline.functions import trim_id
 from pitchline.operators.current import CURRENT_MATCHES_SQL as _CUR
 from pitchline.operators.current import current_matches
-from pitchline.plans.seasons import _LABELLED, labelled_matches
+from pitchline.plans.seasons import LABELLED_MATCHES_SQL, labelled_matches
 from pitchline.schema import OFFICIAL_ROLES
 from pitchline.sources.tables import Tables
 
@@ -88,7 +88,7 @@ REFEREE_WORKLOAD_SQL = f"""
 SELECT o.referee_id, l.season, count(DISTINCT (o.match_date, o.home_team)) AS matches,
        {_ROLES.format(p='as_')},
        count_if(role IS NULL OR role NOT IN ('DIR', 'GL', 'VAR', 'QUARTO')) AS other_role
-FROM ({_OFF}) o JOIN (SELECT * FROM ({_LABELLED}) WHERE season IS NOT NULL) l
+FROM ({_OFF}) o JOIN (SELECT * FROM ({LABELLED_MATCHES_SQL}) WHERE season IS NOT NULL) l
   USING (match_date, home_team)
 GROUP BY o.referee_id, l.season"""
 

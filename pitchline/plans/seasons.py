@@ -433,16 +433,16 @@ SELECT w.team, 3 * coalesce(w.wins, 0) + coalesce(d.draws, 0) AS points,
 FROM w FULL JOIN d ON w.team = d.team CROSS JOIN n
 ORDER BY points DESC"""
 
-_LABELLED = f"""
+LABELLED_MATCHES_SQL = f"""
 SELECT c.*, CAST(CASE WHEN {_MD.format('match_date')} >= p.smd THEN year(match_date)
                       WHEN {_MD.format('match_date')} <= p.emd THEN year(match_date) - 1 END AS INT) AS season
 FROM ({_CUR}) c LEFT JOIN ({_TEMPLATES}) p USING (zone_name, division)"""
 
 MATCH_SEASON_LABELS_SQL = f"""
-SELECT match_date, home_team, zone_name, division, season FROM ({_LABELLED})"""
+SELECT match_date, home_team, zone_name, division, season FROM ({LABELLED_MATCHES_SQL})"""
 
 _GROUP_SIDES = f"""
-WITH lab AS (SELECT * FROM ({_LABELLED}) WHERE season IS NOT NULL),
+WITH lab AS (SELECT * FROM ({LABELLED_MATCHES_SQL}) WHERE season IS NOT NULL),
 sides AS (
   SELECT zone_name, division, season, match_date, home_team AS mkey, home_team AS team,
          home_score AS scored, away_score AS conceded, true AS is_home FROM lab
