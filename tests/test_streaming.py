@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchline.operators.current import current_bids
+from pitchline.operators.validation import flag_match_reports
 from pitchline.plans.seasons import all_season_standings
 from pitchline.sources.store import clean_match_reports
 from pitchline.sources.tables import Tables
@@ -115,3 +116,21 @@ def test_spike_alerts_fire_once(spark):
     spark.createDataFrame(rows[3:], SCHEMAS["transfer"]).write.mode("append").parquet(path)
     got = S.rumour_spike_alerts(S.feed_stream(spark, base, "transfer", 1), _root(), 5).collect()
     assert [(r.day, r.player_id, r.clubs) for r in got] == [(dt.date(2024, 1, 5), "P1", 6)]
+
+
+def test_resume_picks_up_only_new_files(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    base = tempfile.mkdtemp(prefix="arriving-")
+    feed = os.path.join(base, "match_result.parquet")
+    reports = t.match_result.withColumn("_half", F.col("match_date") >= F.lit("2012-01-01"))
+    reports.where("NOT _half").drop("_half").write.parquet(feed)
+    root = _root()
+    first = S.ingest_match_reports(S.feed_stream(spark, base, "match_result"), t.team, t.competition, root)
+    assert _sorted(first) == _sorted(clean_match_reports(
+        t.match_result.where("match_date < '2012-01-01'"), t.team, t.competition))
+    reports.where("_half").drop("_half").write.mode("append").parquet(feed)
+    again = S.ingest_match_reports(S.feed_stream(spark, base, "match_result"), t.team, t.competition, root)
+    assert _sorted(again) == _sorted(clean_match_reports(t.match_result, t.team, t.competition))
+    # Every invalid report is quarantined exactly once across the two runs.
+    invalid = flag_match_reports(t.match_result, t.team, t.competition).where("reason IS NOT NULL")
+    assert spark.read.parquet(os.path.join(root, "quarantine")).count() == invalid.count()
