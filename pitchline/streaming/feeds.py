@@ -110,16 +110,25 @@ def ingest_match_reports(stream: DataFrame, team: DataFrame, competition: DataFr
     return log.read()
 
 
+GROUP_STATE = T.StructType([T.StructField(n, t) for n, t in [
+    ("zone_name", T.StringType()), ("division", T.ShortType()), ("season", T.IntegerType()),
+    ("present", T.BooleanType())]])
+
+
 def live_standings(stream: DataFrame, competition: DataFrame, root: str) -> DataFrame:
     """Keep every competition season's league table current as reports stream in.
 
     After each micro-batch only the seasons touched by a changed match (in
     its new or its previous version) are recomputed and their folders
-    replaced. Returns the published standings.
+    replaced. Each batch also records, per touched season, whether it still
+    has matches; a season left empty by corrections is hidden from the
+    returned standings, since replacing its folder with no rows would keep
+    the old table. Returns the published standings.
     """
     spark = stream.sparkSession
     scored = stream.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
     log = UpsertLog(spark, os.path.join(root, "match"), MATCH_KEY, SCHEMAS["match_result"])
+    groups = UpsertLog(spark, os.path.join(root, "seasons"), GROUP, GROUP_STATE)
     out = os.path.join(root, "standings")
 
     def update(changed: DataFrame, batch_id: int) -> None:
@@ -129,16 +138,22 @@ def live_standings(stream: DataFrame, competition: DataFrame, root: str) -> Data
         touched = (label_seasons(changed.select(*before.columns).unionByName(before), competition)
                    .where(F.col("season").isNotNull()).select(*GROUP).distinct())
         now = label_seasons(log.read(batch_id), competition).join(touched, GROUP, "left_semi")
-        publish_season_tables(season_tables(now), out)
+        tables = season_tables(now)
+        publish_season_tables(tables, out)
+        filled = tables.select(*GROUP).distinct().withColumn("present", F.lit(True))
+        groups.write(touched.join(filled, GROUP, "left")
+                     .withColumn("present", F.coalesce("present", F.lit(False))), batch_id)
 
     cur = _latest(scored, MATCH_KEY, ["recorded_at", "home_score", "away_score", "away_team"],
                   ["zone_name", "division"])
     _run(cur.writeStream.outputMode("update").foreachBatch(update),
          os.path.join(root, "_checkpoints"), "standings")
     try:
-        return read_season_tables(spark, out)
+        published = read_season_tables(spark, out)
     except AnalysisException:
         return season_tables(label_seasons(log.read(), competition).where("season IS NOT NULL"))
+    emptied = groups.read().where(~F.col("present")).select(*GROUP)
+    return published.join(emptied, GROUP, "left_anti")
 
 
 # ---------------------------------------------------------------- rumour reports

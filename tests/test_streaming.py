@@ -134,3 +134,24 @@ def test_resume_picks_up_only_new_files(spark, odd_dir):
     # Every invalid report is quarantined exactly once across the two runs.
     invalid = flag_match_reports(t.match_result, t.team, t.competition).where("reason IS NOT NULL")
     assert spark.read.parquet(os.path.join(root, "quarantine")).count() == invalid.count()
+
+
+def test_live_standings_drop_a_season_left_empty(spark):
+    # Made-up reports: a match first filed under one competition, then corrected to another.
+    from pitchline.schema import SCHEMAS as SC
+    import datetime as dt
+    comp = spark.createDataFrame([("Z", 1, "LEGA", dt.date(1, 8, 1), dt.date(2, 5, 31), "Z1"),
+                                  ("Z", 2, "LEGA", dt.date(1, 8, 1), dt.date(2, 5, 31), "Z2")], SC["competition"])
+    base = tempfile.mkdtemp(prefix="moved-")
+    path = os.path.join(base, "match_result.parquet")
+    first = [(dt.date(2020, 9, 1), "A", "B", 1, 0, "Z", 1, dt.datetime(2020, 9, 1, 20))]
+    later = [(dt.date(2020, 9, 1), "A", "B", 1, 0, "Z", 2, dt.datetime(2020, 9, 2, 9))]
+    spark.createDataFrame(first, SC["match_result"]).write.parquet(path)
+    root = _root()
+    got = S.live_standings(S.feed_stream(spark, base, "match_result", 1), comp, root)
+    assert {r.division for r in got.collect()} == {1}
+    spark.createDataFrame(later, SC["match_result"]).write.mode("append").parquet(path)
+    got = S.live_standings(S.feed_stream(spark, base, "match_result", 1), comp, root)
+    assert {r.division for r in got.collect()} == {2}
+    want = all_season_standings(spark.read.parquet(path), comp)
+    assert _sorted(got) == _sorted(want)
