@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,13 +137,16 @@ def live_standings(stream: DataFrame, competition: DataFrame, root: str) -> Data
         keys = changed.select(*MATCH_KEY)
         before = log.read(batch_id - 1).join(keys, MATCH_KEY, "left_semi")
         touched = (label_seasons(changed.select(*before.columns).unionByName(before), competition)
-                   .where(F.col("season").isNotNull()).select(*GROUP).distinct())
-        now = label_seasons(log.read(batch_id), competition).join(touched, GROUP, "left_semi")
-        tables = season_tables(now)
-        publish_season_tables(tables, out)
-        filled = tables.select(*GROUP).distinct().withColumn("present", F.lit(True))
+                   .where(F.col("season").isNotNull()).select(*GROUP).distinct()
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        now = (label_seasons(log.read(batch_id), competition).join(touched, GROUP, "left_semi")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+        publish_season_tables(season_tables(now), out)
+        filled = now.select(*GROUP).distinct().withColumn("present", F.lit(True))
         groups.write(touched.join(filled, GROUP, "left")
                      .withColumn("present", F.coalesce("present", F.lit(False))), batch_id)
+        now.unpersist()
+        touched.unpersist()
 
     cur = _latest(scored, MATCH_KEY, ["recorded_at", "home_score", "away_score", "away_team"],
                   ["zone_name", "division"])
