@@ -2,80 +2,80 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.session import shared_dir
+from pitchline.session import checkpointed
+
 
+def links_through(memberships: DataFrame, node: str, via: str) -> DataFrame:
+    """Links (a, b) that connect all nodes sharing a ``via`` value.
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration through a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Every node is linked to the smallest node of each ``via`` value it has,
+    so a value shared by k nodes gives k links, not one for every pair. A
+    node alone with its value is linked to itself.
+    """
+    first = memberships.groupBy(via).agg(F.min(node).alias("b"))
+    return memberships.join(first, via).select(F.col(node).alias("a"), "b").distinct()
 
 
-def connected_components(memberships: DataFrame, node: str, via: str,
-                         max_iterations: int = 100) -> DataFrame:
-    """Connected components of nodes linked through shared ``via`` values.
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); component is the smallest node.
 
-    ``memberships`` holds (node, via) pairs; two nodes are linked when they
-    share a ``via`` value (a player bid on by two clubs). Returns
-    (node, component) with component = the smallest node name of the
-    component. Labels spread by alternating min-aggregations over the
-    bipartite graph node - via - node until no label changes; both
-    aggregations combine partially on the map side, so a ``via`` shared by
-    very many nodes does not gather its edges in one task.
+    Two steps alternate until nothing changes: every node hands its larger
+    neighbours to its smallest neighbour, then every node hands its smaller
+    neighbours to the smallest of them. Distances shrink by a constant
+    factor each time, so a chain of n nodes takes about log n rounds. All
+    grouping is by minimum, which combines on the map side, so a node with
+    very many neighbours does not gather them in one task.
     """
-    edges = memberships.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    edges = _cut(edges)
-    labels = edges.select("n").distinct().withColumn("label", F.col("n"))
-    for i in range(max_iterations):
-        via_label = (edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
-        proposed = (edges.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("pl")))
-        new = (labels.join(proposed, "n", "left")
-               .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+    links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    links = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    alone, pairs = links.where(F.col("a") == F.col("b")), links.where(F.col("a") != F.col("b"))
+    size = pairs.count()
+    while size:
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = (pairs.select(F.col("a").alias("up"), F.col("b").alias("a")).join(nearest, "a")
+                 .select(F.col("up").alias("a"), F.col("low").alias("b")).distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        new = checkpointed(small.where(F.col("a") != F.col("b"))
+                           .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
+        new_size = new.count()
+        settled = new_size == size and new.join(pairs, ["a", "b"], "left_anti").isEmpty()
+        pairs, size = new, new_size
+        if settled:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    found = pairs.unionByName(pairs.select(F.col("b").alias("a"), "b")).unionByName(alone)
+    return found.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iterations: int = 1000, check_every: int = 5) -> DataFrame:
-    """PageRank over weighted edges (src, dst, weight) and a node list (node).
+             tol: float = 1e-10, steps_per_job: int = 8) -> DataFrame:
+    """PageRank (node, score) over weighted edges (src, dst, weight) and a node list (node).
 
-    A node without out-edges spreads its score evenly over all nodes. Each
-    iteration is one join of scores with normalised edges and one
-    aggregation by destination; the dangling mass is a scalar combined
-    through a one-row broadcast. An iteration reads the previous scores
-    twice, so each one is checkpointed to keep the plan from doubling;
-    every ``check_every`` iterations the L1 change is measured.
+    Scores sum to 1. A node without out-edges spreads its score evenly, and
+    so does the random jump; both only add the same amount to every node, so
+    the scores are proportional to the solution of y = 1 + damping * inflow(y),
+    which each step approaches from the one before. The error shrinks by
+    ``damping`` a step, which gives the number of steps for an accuracy of
+    ``tol``, whatever the graph.
     """
-    nodes = _cut(nodes.select("node").distinct())
-    n = nodes.count()
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    norm = _cut(edges.join(out, "src").select(
-        "src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
-    has_out = _cut(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")))
-    ranks = _cut(nodes.withColumn("score", F.lit(1.0 / n)))
-    for i in range(1, max_iterations + 1):
-        flow = (norm.join(ranks.withColumnRenamed("node", "src"), "src")
-                .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
-        dangling = (ranks.join(has_out, "node", "left").where(F.col("has_out").isNull())
-                    .agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dm")))
-        new = _cut(nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                   .crossJoin(F.broadcast(dangling))
-                   .select("node", ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0))
-                                                                  + F.col("dm") / n)).alias("score")))
-        if i % check_every == 0:
-            delta = (new.join(ranks.withColumnRenamed("score", "old"), "node")
-                     .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
-            if delta is None or delta * check_every < tol:
-                return new
-        ranks = new
-    return ranks
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
+    shares = checkpointed(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
+    nodes = checkpointed(nodes.select("node").distinct())
+    scores = nodes.withColumn("y", F.lit(1.0))
+    base = nodes.select("node", F.lit(1.0).alias("add"))
+    steps = math.ceil(math.log(tol * (1 - damping)) / math.log(damping))
+    for step in range(1, steps + 1):
+        flow = (shares.join(scores.withColumnRenamed("node", "src"), "src")
+                .select(F.col("dst").alias("node"), (damping * F.col("y") * F.col("p")).alias("add")))
+        scores = flow.unionByName(base).groupBy("node").agg(F.sum("add").alias("y"))
+        if step % steps_per_job == 0:
+            scores = checkpointed(scores)
+    scores = checkpointed(scores)
+    total = scores.agg(F.sum("y")).first()[0]
+    return scores.select("node", (F.col("y") / F.lit(total)).alias("score"))

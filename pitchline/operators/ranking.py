@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchline.session import bounded_broadcast
 
 
 def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int,
@@ -24,4 +23,4 @@ def top_k_with_ties(df: DataFrame, group: list[str], value: str, k: int,
         Window.unboundedPreceding, -1)
     ranked = (hist.withColumn(rank_col, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int"))
               .where(F.col(rank_col) <= k).drop("_n"))
-    return df.join(bounded_broadcast(ranked), [*group, value], "inner")
+    return df.join(ranked, [*group, value], "inner")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions import month_day
-from pitchline.session import bounded_broadcast
 
 
 def competition_templates(competition: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def competition_templates(competition: DataFrame) -> DataFrame:
 
 def with_templates(matches: DataFrame, competition: DataFrame, how: str = "inner") -> DataFrame:
     """Attach each match's competition template (a small, size-checked broadcast)."""
-    return matches.join(bounded_broadcast(competition_templates(competition)),
+    return matches.join(competition_templates(competition),
                         ["zone_name", "division"], how)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pitchline.functions import trim_id
 from pitchline.schema import TRANSFER_STATUSES
-from pitchline.session import bounded_broadcast
 
 
 def first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -23,13 +22,8 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
 
 
 def _known(df: DataFrame, keys: DataFrame, left: list[str], flag: str) -> DataFrame:
-    """Left-join a flag telling whether ``left`` columns are found in ``keys``.
-
-    ``keys`` is deduplicated; it is broadcast only when its row count is
-    checked to be small, otherwise the join shuffles.
-    """
+    """Left-join a flag telling whether ``left`` columns are found in ``keys``."""
     k = keys.distinct().withColumn(flag, F.lit(True))
-    k = bounded_broadcast(k)
     cond = [df[a] == k[b] for a, b in zip(left, keys.columns)]
     return df.join(k, cond, "left").drop(*keys.columns)
 

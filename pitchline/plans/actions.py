@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import date_text, key_text, trim_id
-from pitchline.session import bounded_broadcast, run_dir
+from pitchline.session import run_dir
 from pitchline.sources.tables import Tables
 
 TEAM_COLUMNS = ["name", "founded", "stadium", "city", "coach_id"]
@@ -57,7 +57,7 @@ def update_cascade(stadium: DataFrame, team: DataFrame, renames: DataFrame,
         return teams
     spark = team.sparkSession
     out_dir = out_dir or run_dir(spark, "update_cascade")
-    r = bounded_broadcast(renames.dropDuplicates(["old_name", "old_city"]))
+    r = renames.dropDuplicates(["old_name", "old_city"])
     new_stadium = (stadium.join(r, (stadium["name"] == r["old_name"]) & (stadium["city"] == r["old_city"]), "left")
                    .select(F.coalesce("new_name", "name").alias("name"),
                            F.coalesce("new_city", "city").alias("city"), "capacity"))
@@ -80,7 +80,7 @@ def delete_set_null(coach: DataFrame, team: DataFrame, coach_ids: DataFrame,
     """
     spark = team.sparkSession
     out_dir = out_dir or run_dir(spark, "delete_set_null")
-    gone = bounded_broadcast(coach_ids.select(trim_id("coach_id").alias("gone_id")).distinct())
+    gone = coach_ids.select(trim_id("coach_id").alias("gone_id")).distinct()
     new_coach = (coach.withColumn("_id", trim_id("coach_id"))
                  .join(gone, F.col("_id") == F.col("gone_id"), "left_anti").drop("_id"))
     teams = team.select(*TEAM_COLUMNS).distinct()
@@ -106,7 +106,7 @@ def no_action_guard(tables: Tables | dict, team_names: DataFrame) -> DataFrame:
     """
     t = tables if isinstance(tables, dict) else {n: tables.get(n) for n in
                                                  ("player", "player_stat", "transfer", "article", "match_result")}
-    clubs = bounded_broadcast(team_names.select(F.col("name").alias("_club")).distinct())
+    clubs = team_names.select(F.col("name").alias("_club")).distinct()
     players = (t["player"].withColumn("player_id", trim_id("player_id"))
                .join(clubs, F.col("team") == F.col("_club"), "left_semi")
                .select(F.col("player_id").alias("_pid")).distinct())
@@ -150,7 +150,7 @@ def delete_cascade(tables: Tables, team_names: DataFrame, out_dir: str | None =
         return players
     spark = players.sparkSession
     out_dir = out_dir or run_dir(spark, "delete_cascade")
-    clubs = bounded_broadcast(team_names.select(F.col("name").alias("_club")).distinct())
+    clubs = team_names.select(F.col("name").alias("_club")).distinct()
     new_team = tables.team.join(clubs, F.col("name") == F.col("_club"), "left_anti")
     kept = players.join(clubs, F.col("team") == F.col("_club"), "left_anti")
     _write(new_team, os.path.join(out_dir, "team"))

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from pitchline.operators.graph import connected_components, pagerank
 from pitchline.plans.matches import played_matches
+from pitchline.session import checkpointed
 from pitchline.sources.tables import Tables
 
 # Python functions of this module run inside tasks; ship their code with them.
@@ -19,12 +20,15 @@ ELO_OUT = T.StructType([T.StructField("team", T.StringType()), T.StructField("ra
                         T.StructField("matches", T.LongType())])
 
 
-def elo_of_component(pdf: pd.DataFrame, k: float, home_advantage: float) -> pd.DataFrame:
-    """Sequential Elo over the matches of one group of clubs that only play each other."""
-    pdf = pdf.sort_values(["match_date", "home_team"], kind="mergesort")
-    rating: dict[str, float] = {}
-    played: dict[str, int] = {}
-    for h, a, hs, as_ in zip(pdf["home_team"], pdf["away_team"], pdf["home_score"], pdf["away_score"]):
+def elo_of_group(matches: pd.DataFrame, before: pd.DataFrame, k: float, home_advantage: float) -> pd.DataFrame:
+    """Sequential Elo over one season's matches of clubs that only play each other.
+
+    ``before`` holds the clubs' ratings and match counts from earlier seasons.
+    """
+    matches = matches.sort_values(["match_date", "home_team"], kind="mergesort")
+    rating = dict(zip(before["team"], before["rating"]))
+    played = dict(zip(before["team"], before["matches"]))
+    for h, a, hs, as_ in zip(matches["home_team"], matches["away_team"], matches["home_score"], matches["away_score"]):
         rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
         expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - home_advantage) / 400.0))
         score = 1.0 if hs > as_ else 0.5 if hs == as_ else 0.0
@@ -39,23 +43,29 @@ def elo_of_component(pdf: pd.DataFrame, k: float, home_advantage: float) -> pd.D
 def elo_ratings(match_result: DataFrame, k: float = 20.0, home_advantage: float = 0.0) -> DataFrame:
     """Elo rating of every club over all current matches, in date order.
 
-    Elo is sequential only within a group of clubs connected by matches, so
-    clubs are split into connected components (iterated joins) and each
-    component is rated by one pandas task; separate leagues and countries
-    rate in parallel.
+    Elo is sequential only within a group of clubs connected by matches.
+    Over one season these groups are single leagues and cups, so each
+    season's groups are rated in parallel, and the ratings are carried to the
+    next season. No task holds more than one group's season.
     """
-    m = played_matches(match_result).select("match_date", "home_team", "away_team",
-                                            "home_score", "away_score")
-    # Clubs are linked through the pairs that met; a pair is one link however often it met.
-    pairs = m.select(F.least("home_team", "away_team").alias("a"),
-                     F.greatest("home_team", "away_team").alias("b")).distinct()
-    pairs = pairs.withColumn("_pair", F.concat_ws("|", "a", "b"))
-    sides = pairs.select(F.col("a").alias("team"), "_pair").unionByName(
-        pairs.select(F.col("b").alias("team"), "_pair"))
-    comp = connected_components(sides, "team", "_pair")
-    tagged = m.join(comp.withColumnRenamed("team", "home_team"), "home_team")
-    return tagged.groupBy("component").applyInPandas(
-        lambda pdf: elo_of_component(pdf, k, home_advantage), ELO_OUT)
+    season = F.year("match_date") - F.when(F.month("match_date") < 7, 1).otherwise(0)
+    m = played_matches(match_result).select("match_date", "home_team", "away_team", "home_score", "away_score",
+                                            season.alias("season"))
+    m = checkpointed(m)
+    groups = connected_components(m.select(F.struct("season", F.col("home_team").alias("team")).alias("a"),
+                                           F.struct("season", F.col("away_team").alias("team")).alias("b")))
+    groups = checkpointed(groups.select("node.season", "node.team", F.col("component.team").alias("group")))
+    m = checkpointed(m.join(groups.withColumnRenamed("team", "home_team"), ["season", "home_team"]))
+
+    spark = match_result.sparkSession
+    ratings = spark.createDataFrame([], ELO_OUT)
+    for (year,) in sorted(m.select("season").distinct().collect()):
+        playing = groups.where(F.col("season") == year).select("team", F.col("group").alias("of"))
+        rated = (m.where(F.col("season") == year).groupBy("group")
+                 .cogroup(ratings.join(playing, "team").groupBy("of"))
+                 .applyInPandas(lambda new, old: elo_of_group(new, old, k, home_advantage), ELO_OUT))
+        ratings = checkpointed(rated.unionByName(ratings.join(playing, "team", "left_anti")))
+    return ratings
 
 
 def team_power_rank(match_result: DataFrame, damping: float = 0.85) -> DataFrame:

@@ -21,7 +21,6 @@ from pitchline.operators.seasons import (
     season_slice,
     with_templates,
 )
-from pitchline.session import bounded_broadcast
 from pitchline.sources.tables import Tables
 
 # Example competition season used when a job is run without parameters.
@@ -244,7 +243,7 @@ def cup_winners(match_result: DataFrame, competition: DataFrame, zone: str,
                        .when(md <= F.col("end_md"), y))
            .where(F.col("label").isNotNull()))
     last_day = lab.groupBy("label").agg(F.max("match_date").alias("match_date"))
-    finals = lab.join(bounded_broadcast(last_day), ["label", "match_date"], "left_semi")
+    finals = lab.join(last_day, ["label", "match_date"], "left_semi")
     final = finals.groupBy("label").agg(
         F.min(F.struct("home_team", "home_score", "away_score", "away_team")).alias("m"))
     return (final.select(F.col("m.*"), "label")
@@ -266,7 +265,7 @@ def cup_winners_literal(match_result: DataFrame, competition: DataFrame, zone: s
     comp = competition.where((F.col("zone_name") == zone) & (F.col("division") == division))
     cur = current_matches(match_result).where(
         (F.col("zone_name") == zone) & (F.col("division") == division))
-    cup = cur.join(bounded_broadcast(comp.select("zone_name", "division").distinct()),
+    cup = cur.join(comp.select("zone_name", "division").distinct(),
                    ["zone_name", "division"], "left_semi")
     k = cup.agg(F.count_distinct(F.year("match_date"))).first()[0]
     day = F.dayofmonth("match_date")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchline.functions import trim_id
 from pitchline.operators.current import CURRENT_BIDS_SQL as _BIDS
 from pitchline.operators.current import current_bids
-from pitchline.operators.graph import connected_components
+from pitchline.operators.graph import connected_components, links_through
 from pitchline.schema import TRANSFER_STATUSES
 from pitchline.sources.tables import Tables
 
@@ -57,7 +57,7 @@ def transfer_status_mix(transfer: DataFrame) -> DataFrame:
 def club_transfer_network(transfer: DataFrame) -> DataFrame:
     """Clubs grouped into networks linked by players with current bids from both."""
     bids = current_bids(transfer).select("team", "player_id")
-    comp = connected_components(bids, "team", "player_id")
+    comp = connected_components(links_through(bids, "team", "player_id")).withColumnRenamed("node", "team")
     sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
     return comp.join(sizes, "component").select("team", "component", "size")
 

@@ -1,53 +1,38 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""The cluster's shared folder: where checkpoints and written tables go."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables (competitions, clubs, coaches, referees) are broadcast to
-# every task only when they are proven to hold at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is ``spark.checkpoint.dir``. On a local master with no such setting
-    a fresh temporary folder is taken and set as the context's checkpoint folder; on a
-    cluster the setting must be given, since a machine-local folder would
-    not survive the loss of an executor.
+    It is ``spark.checkpoint.dir``, as given. On a local master with no such
+    setting a fresh temporary folder is taken and set as the context's
+    checkpoint folder; on a cluster the setting must be given, since a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if d:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(d)
-        if d.startswith("file:"):
-            d = d[len("file:"):]
-        return d
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    d = tempfile.mkdtemp(prefix="pitchline-")
-    sc.setCheckpointDir(d)
+    if not d:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        d = tempfile.mkdtemp(prefix="pitchline-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
     return d
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of one job."""
-    return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
+    return f"{shared_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small.
 
-    Larger inputs are returned unchanged, so the join falls back to a
-    shuffle join chosen by the optimizer.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared folder, without its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
