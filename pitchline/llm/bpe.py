@@ -101,14 +101,21 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
+def _parts(batches: Iterator[pa.Array], rows: int = 64) -> Iterator[pa.Array]:
+    """The same rows in smaller batches, so that few texts and tokens are held at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _token_ids(text: Column, definition: str, spark: SparkSession) -> Column:
     shared = spark.sparkContext.broadcast(definition)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairs(shared.value)
-        for batch in batches:
-            ids = [codec.encode(t or "") for t in batch.to_pylist()]
+        for texts in _parts(batches):
+            ids = [codec.encode(t or "") for t in texts.to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
@@ -122,8 +129,8 @@ def decoded(ids: str | Column, definition: str, spark: SparkSession) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairs(shared.value)
-        for batch in batches:
-            yield pa.array([None if x.values is None else codec.decode(x.values.to_numpy()) for x in batch], pa.string())
+        for ids in _parts(batches):
+            yield pa.array([None if x.values is None else codec.decode(x.values.to_numpy()) for x in ids], pa.string())
 
     return decode(ids)
 

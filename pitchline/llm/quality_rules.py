@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm.text import free_name, held_out, read_corpus_table
+from pitchline.llm.text import free_name, labelled_sample, read_corpus_table
 from pitchline.session import checkpointed
 
 _BLANKS = r"[\x20\x09-\x0D]+"
@@ -182,13 +182,12 @@ def rule_number(rules: list[Rule], stats: str) -> Column:
     return out
 
 
-def learnt_from(spark: SparkSession, folder: str) -> list[Rule]:
-    """Rules learnt from the labelled documents under ``folder`` that are not held out."""
-    labels = (read_corpus_table(spark, folder, "labels").where(F.col("quality").isNotNull() & ~held_out("doc_id"))
-              .select("doc_id", (F.col("quality") == 1).alias("good")))
-    docs = with_text_statistics(read_corpus_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def learnt_from(spark: SparkSession, folder: str, max_documents: int = 50_000) -> list[Rule]:
+    """Rules learnt from about ``max_documents`` labelled documents under ``folder``, none held out."""
+    rows = labelled_sample(spark, folder, "quality", max_documents).select("doc_id", "text", "label")
     third = F.pmod(F.xxhash64(F.lit("prune"), F.col("doc_id")), F.lit(3)) == 0
-    return learn_rules(docs.where(~base_failed("stats")).withColumn("prune", third))
+    rows = with_text_statistics(rows).where(~base_failed("stats"))
+    return learn_rules(rows.select("stats", (F.col("label") == 1).alias("good"), third.alias("prune")))
 
 
 def document_quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,17 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 32)) < share)
 
 
+def labelled_sample(spark: SparkSession, folder: str, label: str, max_documents: int = 20_000) -> DataFrame:
+    """About ``max_documents`` labelled documents with their ``label``, none of them held out.
+
+    The chosen labels are sent to the documents, whose texts are not
+    shuffled; their number is what ``max_documents`` bounds.
+    """
+    labels = read_corpus_table(spark, folder, "labels").where(F.col(label).isNotNull() & ~held_out("doc_id"))
+    chosen = bounded_sample(labels.select("doc_id", F.col(label).alias("label")), "doc_id", max_documents)
+    return read_corpus_table(spark, folder, "documents").join(F.broadcast(chosen), "doc_id")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores until no column of ``df`` is called that."""
     taken = {c.lower() for c in df.columns}
@@ -44,7 +55,7 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def _pieces(text: str, size: int) -> Iterator[str]:
+def pieces(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
     """``text`` in pieces of at most ``size`` characters, cut at a blank where there is one."""
     start = 0
     while len(text) - start > size:
@@ -65,7 +76,7 @@ def blocks(texts: Iterable[str | None], size: int = BLOCK_CHARS) -> Iterator[tup
     """
     owners, parts, held = [], [], 0
     for i, text in enumerate(texts):
-        for part in _pieces(text or "", size):
+        for part in pieces(text or "", size):
             if held + len(part) > size and parts:
                 yield owners, parts
                 owners, parts, held = [], [], 0
