@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchline.llm.text import bounded_sample, read_corpus_table
 from pitchline.operators.graph import connected_components
@@ -54,7 +55,7 @@ def simhash(text: str | None, size: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.uint64)[0])
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """SimHash of a text column, as a signed 64-bit number."""
     return pa.array(np.array([simhash(t) for t in texts.to_pylist()], np.uint64).view(np.int64))
