@@ -1,28 +1,19 @@
-"""Near-duplicate detection with word shingles, MinHash and LSH banding.
-
-All steps are built-in Spark expressions: shingles with ``transform`` and
-``slice``, MinHash signatures with seeded ``xxhash64``, bands exploded and
-equi-joined, and the exact Jaccard of every candidate pair with
-``array_intersect`` / ``array_union``. Exact copies are collapsed to one
-representative before the banding join, so a large group of copies never
-fills one LSH bucket; its pairs are produced by a join on the group.
+"""Near-duplicate detection: exact, by the rarest word shingles of each text.
+
+Two sets with a Jaccard similarity of at least t share one of their first
+n - ceil(t * n) + 1 elements, n being a set's size, if both are in the same
+order. With the rarest shingles first, joining on these few finds every such
+pair and few others. Exact copies are collapsed to one representative first, so
+a large group of copies never meets in the join; its pairs come from a join on
+the group.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from pitchline.session import shared_dir
 
-# The signature function runs inside tasks; ship its code with them.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["*"]))
-
-_PRIME = (1 << 61) - 1
+from pitchline.session import checkpointed
 
 
 def shingles(text: Column) -> Column:
@@ -42,63 +33,27 @@ def shingles(text: Column) -> Column:
     return F.array_sort(F.array_distinct(F.when(n < 3, whole).otherwise(grams)))
 
 
-def _coefficients(k: int, seed: int = 17) -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(seed)
-    return (rng.integers(1, 1 << 29, size=k, dtype=np.int64),
-            rng.integers(0, 1 << 60, size=k, dtype=np.int64))
-
-
-def minhash_signatures(hashes: Column, k: int) -> Column:
-    """MinHash signature (k values) of an array of 64-bit shingle hashes.
-
-    Each value is min over the set of (a_i * h + b_i) mod (2^61 - 1) on the
-    low 32 bits h of each hash; with a_i < 2^29 every product stays below
-    2^61, so numpy computes all k hash functions exactly in int64, one
-    vectorised pass per document. Built-in expressions would need k
-    separate passes over every set.
-    """
-    a, b = _coefficients(k)
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def sig(col: pd.Series) -> pd.Series:
-        out = []
-        for arr in col:
-            h = np.asarray(arr, dtype=np.int64) & 0xFFFFFFFF
-            v = (np.outer(h, a) + b) % _PRIME
-            out.append(v.min(axis=0))
-        return pd.Series(out)
-
-    return sig(hashes)
-
-
 def jaccard(a: Column, b: Column) -> Column:
     inter = F.size(F.array_intersect(a, b))
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def near_duplicates(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.8,
-                    bands: int = 20, rows: int = 5) -> DataFrame:
-    """Pairs (a, b), a < b, of documents whose shingle sets have Jaccard >= ``threshold``.
-
-    With ``bands`` x ``rows`` MinHash values a pair of similarity s becomes a
-    candidate with probability 1 - (1 - s^rows)^bands (above 0.9999999 for
-    s >= 0.9 with the defaults); every candidate is then checked exactly, so
-    no listed pair is below ``threshold``. Returns (a, b, similarity).
-    """
+def near_duplicates(docs: DataFrame, id_col: str, text_col: str, threshold: float = 0.9) -> DataFrame:
+    """All pairs (a, b, similarity), a < b, whose shingle sets have a Jaccard of at least ``threshold``."""
     d = docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col)).alias("sh"))
-    d = d.withColumn("set_key", F.xxhash64("sh"))
-    shared_dir(docs.sparkSession)
-    d = d.checkpoint(eager=True)
+    d = checkpointed(d.withColumn("set_key", F.xxhash64("sh")))
     # One representative (smallest id) per exact shingle set.
-    reps = d.groupBy("set_key", "sh").agg(F.min("id").alias("rep"))
+    reps = checkpointed(d.groupBy("set_key", "sh").agg(F.min("id").alias("rep")))
     members = d.join(reps, ["set_key", "sh"]).select("id", "rep")
-    sig = reps.select("rep", minhash_signatures(F.transform("sh", lambda s: F.xxhash64(s)),
-                                                bands * rows).alias("m"))
-    band_keys = F.array(*[F.xxhash64(F.lit(b), F.slice("m", b * rows + 1, rows)) for b in range(bands)])
-    buckets = sig.select("rep", F.posexplode(band_keys).alias("band", "bucket"))
-    left, right = buckets.alias("l"), buckets.alias("r")
-    cand = (left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.bucket") == F.col("r.bucket"))
-                      & (F.col("l.rep") < F.col("r.rep")))
+
+    single = reps.select("rep", F.size("sh").alias("n"), F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("h"))
+    common = single.groupBy("h").agg(F.count("*").alias("texts"))
+    ordered = single.join(common, "h").groupBy("rep", "n").agg(F.array_sort(F.collect_list(F.struct("texts", "h"))).alias("s"))
+    length = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - 1e-9).cast("int") + 1
+    first = checkpointed(ordered.select("rep", "n", F.explode(F.slice("s", F.lit(1), length)["h"]).alias("h")))
+    left, right = first.alias("l"), first.alias("r")
+    alike = (F.least("l.n", "r.n") >= threshold * F.greatest("l.n", "r.n") - 1e-9)
+    cand = (left.join(right, (F.col("l.h") == F.col("r.h")) & (F.col("l.rep") < F.col("r.rep")) & alike)
             .select(F.col("l.rep").alias("ra"), F.col("r.rep").alias("rb")).distinct())
     sets = reps.select("rep", "sh")
     scored = (cand.join(sets.select(F.col("rep").alias("ra"), F.col("sh").alias("sa")), "ra")

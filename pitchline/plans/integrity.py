@@ -27,7 +27,7 @@ from pitchline.schema import (
     WIDTHS,
     required_columns,
 )
-from pitchline.sources.tables import Tables
+from pitchline.sources.tables import Tables, table_path
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -83,8 +83,8 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
     for name, df in tables.items():
         v = _versions(df, name)
-        g = (v.groupBy("key_value").agg(F.sum("_copies").alias("n_rows"),
-                                        F.count("*").alias("n_versions"))
+        g = (v.groupBy(*PRIMARY_KEYS[name]).agg(F.first("key_value").alias("key_value"),
+                                                F.sum("_copies").alias("n_rows"), F.count("*").alias("n_versions"))
              .where(F.col("n_rows") > 1))
         out.append(g.select(F.lit(name).alias("table"), "key_value", "n_rows", "n_versions"))
     return _union(out)
@@ -95,7 +95,7 @@ def duplicate_report_audit(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
     for name, df in tables.items():
         v = _versions(df, name)
-        per_key = v.groupBy("key_value").agg(F.sum("_copies").alias("r"), F.count("*").alias("n"))
+        per_key = v.groupBy(*PRIMARY_KEYS[name]).agg(F.sum("_copies").alias("r"), F.count("*").alias("n"))
         out.append(per_key.agg(
             F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("n_rows"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_distinct"),
@@ -165,29 +165,31 @@ def check_length(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(out)
 
 
-def check_type(raw: dict[str, DataFrame]) -> DataFrame:
-    """Raw text values that do not convert to their declared type.
+CHECKED_TYPES = {
+    "date": ["match_date", "birth_date", "contract_start", "contract_end", "period_start", "period_end", "published"],
+    "smallint": ["home_score", "away_score", "division", "shirt_number", "market_value", "goals", "assists",
+                 "yellow_cards", "red_cards", "goals_conceded", "offer"],
+    "bigint": ["article_id"],
+}
 
-    ``raw`` maps table names to DataFrames of text columns, as a text feed
-    delivers them. Dates must read as yyyy-MM-dd exactly; integers must fit
-    their declared width. Returns (table, column_name, value, n_rows).
+
+def check_type(raw_line: DataFrame) -> DataFrame:
+    """Raw text values that do not convert to the type of their column.
+
+    ``raw_line`` holds feed lines as delivered: ``feed`` and ``fields``, an
+    array of (column, value). Blanks around a value are ignored. Dates must
+    read as yyyy-MM-dd and name a real day; integers are an optional sign and
+    digits within the type's range. One scan checks every feed and column.
+    Returns (table, column_name, value, n_rows).
     """
-    out = []
-    for name, df in raw.items():
-        for f in SCHEMAS[name].fields:
-            t = f.dataType.simpleString()
-            if t not in ("date", "smallint", "int", "bigint") or f.name not in df.columns:
-                continue
-            v = F.col(f.name).cast("string")
-            if t == "date":
-                ok = F.try_to_date(v, "yyyy-MM-dd").isNotNull() & v.rlike(r"^\d{4}-\d{2}-\d{2}$")
-            else:
-                ok = F.expr(f"try_cast(`{f.name}` AS {t})").isNotNull()
-            bad = df.where(v.isNotNull() & ~ok)
-            out.append(bad.groupBy(v.alias("value")).agg(F.count("*").alias("n_rows"))
-                       .select(F.lit(name).alias("table"), F.lit(f.name).alias("column_name"),
-                               "value", "n_rows"))
-    return _union(out)
+    cells = raw_line.select(F.col("feed").alias("table"), F.inline("fields").alias("column_name", "value"))
+    text, column = F.trim("value"), F.col("column_name")
+    date = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    good = F.when(column.isin(CHECKED_TYPES["date"]), date)
+    for kind in ("smallint", "bigint"):
+        good = good.when(column.isin(CHECKED_TYPES[kind]), text.rlike("^[+-]?[0-9]+$") & text.try_cast(kind).isNotNull())
+    return (cells.where(F.col("value").isNotNull() & ~F.coalesce(good, F.lit(True)))
+            .groupBy("table", "column_name", "value").agg(F.count("*").alias("n_rows")))
 
 
 def check_date_order(tables: dict[str, DataFrame]) -> DataFrame:
@@ -264,12 +266,7 @@ def check_length_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_type_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type check of the stored tables read back as text, as a text feed would arrive."""
-    raw = {}
-    for name in ("match_result", "player", "player_stat", "transfer", "article"):
-        df = Tables(spark, base_dir).get(name)
-        raw[name] = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    return check_type(raw)
+    return check_type(spark.read.parquet(table_path(base_dir, "raw_line")))
 
 
 def check_date_order_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def player_news_mentions(player: DataFrame, article: DataFrame) -> DataFrame:
         F.max("published").alias("last_seen"))
 
 
-def near_duplicate_articles(article: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_articles(article: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Pairs of different articles whose bodies are near copies (3-word shingles)."""
     a = distinct_articles(article).select("article_id", "body").dropDuplicates(["article_id"])
     pairs = near_duplicates(a, "article_id", "body", threshold)

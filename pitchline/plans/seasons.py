@@ -65,10 +65,13 @@ def team_wins(season: DataFrame) -> DataFrame:
 
 
 def team_draws(season: DataFrame) -> DataFrame:
-    """Draws per club, home and away together; clubs without a draw are left out."""
-    n = _count_per_club(season, lambda s, c: s == c)
-    return (n.where(F.col("n") > 0).select("team", F.col("n").alias("draws"))
-            .orderBy(F.desc("draws"), F.asc("team")))
+    """Drawn matches per club, home and away together; clubs without a draw are left out.
+
+    A club's match against itself is one match.
+    """
+    drawn = season.where(F.col("home_score") == F.col("away_score"))
+    clubs = drawn.select(F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team"))
+    return clubs.groupBy("team").agg(F.count("*").alias("draws")).orderBy(F.desc("draws"), F.asc("team"))
 
 
 def league_table(season: DataFrame) -> DataFrame:
@@ -403,9 +406,10 @@ SELECT team, count_if(scored > conceded) AS wins FROM sides GROUP BY team
 HAVING count_if(scored > conceded) > 0 ORDER BY wins DESC, team"""
 
 TEAM_DRAWS_SQL = f"""
-WITH season AS ({_SEASON}), sides AS ({_SIDES})
-SELECT team, count_if(scored = conceded) AS draws FROM sides GROUP BY team
-HAVING count_if(scored = conceded) > 0 ORDER BY draws DESC, team"""
+WITH drawn AS (SELECT * FROM ({_SEASON}) WHERE home_score = away_score)
+SELECT team, count(*) AS draws
+FROM (SELECT home_team AS team FROM drawn UNION ALL SELECT away_team FROM drawn WHERE away_team <> home_team)
+GROUP BY team ORDER BY draws DESC, team"""
 
 _LIT_VIEW = """
 SELECT h.home_team AS team, coalesce(h.n, 0) + coalesce(a.n, 0) AS {name}

@@ -62,11 +62,14 @@ def club_transfer_network(transfer: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select("team", "component", "size")
 
 
-def approx_bidding_clubs(transfer: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct clubs linked with each player (HyperLogLog++)."""
-    t = transfer.select(trim_id("player_id").alias("player_id"), "team")
-    return t.groupBy("player_id").agg(
-        F.approx_count_distinct("team", rsd).cast("double").alias("clubs_estimate"))
+def approx_bidding_clubs(transfer: DataFrame) -> DataFrame:
+    """Number of distinct clubs linked with each player.
+
+    Counted exactly: one row per (player, club) pair is smaller than a sketch
+    per player, and no player is outside an error bound.
+    """
+    pairs = transfer.select(trim_id("player_id").alias("player_id"), "team").distinct()
+    return pairs.groupBy("player_id").agg(F.count("team").cast("double").alias("clubs_estimate"))
 
 
 def approx_offer_quantiles(transfer: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchline.functions import trim_id
 from pitchline.operators.current import latest_per_key
@@ -63,8 +64,7 @@ def reset_tables(spark: SparkSession, schemas: dict, database: str = "football",
 
 def reset_football_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reset the eleven tables, taking column names and types from the given tables."""
-    t = Tables(spark, base_dir)
-    schemas = {n: t.get(n).schema for n in LOAD_ORDER}
+    schemas = {n: spark.read.parquet(table_path(base_dir, n)).schema for n in LOAD_ORDER}
     from pitchline.plans.seasons import DRAWS_VIEW, SEASON_VIEW, WINS_VIEW
     return reset_tables(spark, schemas, views=(DRAWS_VIEW, WINS_VIEW, SEASON_VIEW))
 
@@ -301,19 +301,18 @@ def publish_season_tables(tables: DataFrame, path: str) -> None:
      .partitionBy("zone_name", "division", "season").parquet(path))
 
 
-def read_season_tables(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select("zone_name", F.col("division").cast("smallint").alias("division"),
-                     F.col("season").cast("int").alias("season"), "team", "position", "points",
-                     "wins", "draws", "losses", "goals_for", "goals_against")
+def read_season_tables(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Published league tables, in the columns and types of ``schema``; no rows if none were published."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def publish_season_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from pitchline.plans.seasons import all_season_standings
     t = Tables(spark, base_dir)
     path = os.path.join(run_dir(spark, "publish_season_tables"), "standings")
-    publish_season_tables(all_season_standings(t.match_result, t.competition), path)
-    return read_season_tables(spark, path)
+    standings = all_season_standings(t.match_result, t.competition)
+    publish_season_tables(standings, path)
+    return read_season_tables(spark, path, standings.schema)
 
 
 # ---------------------------------------------------------------- relational source

@@ -64,13 +64,19 @@ def test_injected_faults_are_found(spark):
 
 
 def test_check_type_finds_bad_text(spark):
-    # Made-up raw text rows for the test.
-    raw = spark.createDataFrame(
-        [("2021-02-30", "x", "y", "1", "2", "z", "1", None),
-         ("2021", "x", "y", "70000", "2", "z", "1", None),
-         ("2021-03-01", "x", "y", "1", "2", "z", "one", None)],
-        "match_date string, home_team string, away_team string, home_score string, "
-        "away_score string, zone_name string, division string, recorded_at string")
-    bad = {(r.column_name, r.value) for r in I.check_type({"match_result": raw}).collect()}
-    assert bad == {("match_date", "2021-02-30"), ("match_date", "2021"),
-                   ("home_score", "70000"), ("division", "one")}
+    # Made-up feed lines for the test.
+    values = [("match_date", "2021-02-30"), ("match_date", " 2021-03-01 "), ("match_date", "2021"), ("home_score", "70000"),
+              ("home_score", "+2"), ("home_score", "007"), ("away_score", "3.0"), ("division", ""), ("division", None),
+              ("home_team", "one"), ("article_id", "70000")]
+    raw = spark.createDataFrame([(i, "match_result", [v]) for i, v in enumerate(values + values[:1])],
+                                "line_id long, feed string, fields array<struct<column:string,value:string>>")
+    bad = {(r.column_name, r.value): r.n_rows for r in I.check_type(raw).collect()}
+    assert bad == {("match_date", "2021-02-30"): 2, ("match_date", "2021"): 1, ("home_score", "70000"): 1,
+                   ("away_score", "3.0"): 1, ("division", ""): 1}
+
+
+def test_keys_with_a_bar_stay_apart(spark):
+    # Made-up stadiums whose keys read the same when joined by a bar.
+    df = spark.createDataFrame([("a|b", "c", 1), ("a", "b|c", 1)], "name string, city string, capacity int")
+    assert I.check_primary_key({"stadium": df}).count() == 0
+    assert I.duplicate_report_audit({"stadium": df}).first().n_keys == 2

@@ -149,7 +149,7 @@ def test_publish_replaces_only_recomputed_seasons(spark, sf_mid):
     ST.publish_season_tables(table, path)
     one = table.where("season = 2010").withColumn("points", F.lit(0).cast("bigint"))
     ST.publish_season_tables(one, path)
-    back = ST.read_season_tables(spark, path)
+    back = ST.read_season_tables(spark, path, table.schema)
     assert back.count() == table.count()
     assert back.where("season = 2010 AND points <> 0").count() == 0
     assert back.where("season = 2011 AND points <> 0").count() > 0
