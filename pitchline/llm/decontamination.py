@@ -195,7 +195,10 @@ def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without benchmark text; columns as given. Rows without an id stay only if clean."""
+    """The documents without benchmark text; columns as given.
+
+    Rows with the same id, or without one, cannot be told apart: they all go if any of them holds benchmark text.
+    """
     found = find_benchmark_text(docs, read_corpus_table(spark, folder, "benchmark"))
     hit = found.where(F.col("n_hit") > 0).select("doc_id").distinct()
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")

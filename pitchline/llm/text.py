@@ -44,7 +44,7 @@ def labelled_sample(spark: SparkSession, folder: str, label: str, max_documents:
     """
     labels = read_corpus_table(spark, folder, "labels").where(F.col(label).isNotNull() & ~held_out("doc_id"))
     chosen = bounded_sample(labels.select("doc_id", F.col(label).alias("label")), "doc_id", max_documents)
-    return read_corpus_table(spark, folder, "documents").join(F.broadcast(chosen), "doc_id")
+    return read_corpus_table(spark, folder, "documents").drop("label").join(F.broadcast(chosen), "doc_id")
 
 
 def free_name(df: DataFrame, name: str) -> str:
