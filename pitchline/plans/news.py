@@ -3,11 +3,12 @@ and near-copies."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions import normalize_text, trim_id, word_count
 from pitchline.operators.similarity import near_duplicates
+from pitchline.session import checkpointed, run_dir
 from pitchline.sources.tables import Tables
 
 # Example search term used when the search job is run without one.
@@ -68,40 +69,64 @@ def news_search(article: DataFrame, term: str) -> DataFrame:
     return counted.where(F.col("occurrences") > 0).dropDuplicates(["article_id"])
 
 
-def _tokens(c) -> "F.Column":
-    """Distinct maximal runs of letters and digits of a normalised text."""
-    return F.array_distinct(F.regexp_extract_all(c, F.lit(r"[\p{L}\p{Nd}]+"), 0))
+def _tokens(c) -> Column:
+    """Maximal runs of letters and digits of a normalised text, in order."""
+    return F.regexp_extract_all(c, F.lit(rf"{_ALNUM}+"), 0)
 
 
 def player_news_mentions(player: DataFrame, article: DataFrame) -> DataFrame:
     """How many articles mention each player's full name, first and last seen.
 
     A full name is matched in the normalised body with no letter or digit
-    directly before or after it. Instead of testing every name against every
-    article, candidates come from equi-joins on the words of the name: an
-    article is checked for a name only if it contains the name's first and
-    last word. Only those candidate pairs run the exact boundary match.
+    directly before or after it. Articles meet names in an equi-join on whole
+    names: every run of words that is as long as some name is looked up, so
+    candidates grow with the mentions and not with how common a first name
+    is. Only candidates run the exact match, once for all players of a name.
     """
-    names = (player.select(trim_id("player_id").alias("player_id"),
-                           normalize_text(F.concat_ws(" ", "first_name", "last_name")).alias("name"))
-             .distinct()
-             .withColumn("words", _tokens(F.col("name")))
-             .where(F.size("words") > 0)
-             .select("player_id", "name", F.col("words")[0].alias("w1"),
-                     F.element_at("words", -1).alias("w2")))
-    arts = (distinct_articles(article).select("article_id", "published", normalize_text("body").alias("text"))
-            .dropDuplicates(["article_id"]))
-    words = arts.select("article_id", F.explode(_tokens(F.col("text"))).alias("w"))
-    cand = (names.join(words.withColumnRenamed("w", "w1"), "w1")
-            .join(words.withColumnRenamed("w", "w2"), ["article_id", "w2"], "left_semi")
-            .select("player_id", "name", "article_id").distinct())
+    players = player.select(trim_id("player_id").alias("player_id"),
+                            normalize_text(F.concat_ws(" ", "first_name", "last_name")).alias("name")).distinct()
+    names = (players.select("name").distinct().withColumn("words", _tokens(F.col("name"))).where(F.size("words") > 0)
+             .select("name", F.size("words").alias("length"), F.xxhash64("words").alias("run")))
+    lengths = names.agg(F.collect_set("length").alias("lengths"))  # one row with a few small numbers
+    arts = (article.select("article_id", "published", normalize_text("body").alias("text")).dropDuplicates(["article_id"]))
+    runs = F.transform("lengths", lambda n: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))),
+        lambda at: F.xxhash64(F.slice("words", at, n))))
+    found = (arts.select("article_id", _tokens(F.col("text")).alias("words")).crossJoin(lengths)
+             .select("article_id", F.explode(F.array_distinct(F.flatten(runs))).alias("run")))
     pattern = F.concat(F.lit(f"(?<!{_ALNUM})"), _literal(F.col("name")), F.lit(f"(?!{_ALNUM})"))
-    hits = (cand.join(arts, "article_id").withColumn("_pattern", pattern)
-            .where(F.expr("text RLIKE _pattern")))
-    return hits.groupBy("player_id").agg(
-        F.count_distinct("article_id").alias("mentions"),
+    hits = found.join(names, "run").join(arts, "article_id").where(F.regexp_like("text", pattern))
+    mentioned = hits.groupBy("name").agg(
+        F.count("*").alias("mentions"),
         F.min("published").alias("first_seen"),
         F.max("published").alias("last_seen"))
+    return players.join(mentioned, "name").drop("name")
+
+
+def news_search_index(article: DataFrame) -> DataFrame:
+    """Every term of every article with its count and weight: (term, article_id, occurrences, articles, weight).
+
+    Terms are runs of letters, combining marks and numbers in lower case.
+    ``weight`` is high for terms that are frequent in the article and rare in
+    the others, and 0 for terms that every article has.
+    """
+    bodies = article.select("article_id", F.lower("body").alias("body")).dropDuplicates(["article_id"])
+    terms = bodies.select("article_id", F.explode(F.regexp_extract_all("body", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)).alias("term"))
+    counts = checkpointed(terms.groupBy("term", "article_id").agg(F.count("*").alias("occurrences")))
+    spread = counts.groupBy("term").agg(F.count("*").alias("articles"))
+    total = article.agg(F.count_distinct("article_id").alias("total"))
+    weight = F.col("occurrences") * F.ln(F.col("total") / F.col("articles"))
+    return counts.join(spread, "term").crossJoin(total).select(
+        "term", "article_id", "occurrences", "articles", weight.alias("weight"))
+
+
+def write_search_index(index: DataFrame, path: str) -> None:
+    """Write the index sorted by term, so that a lookup skips all files and row groups but those of its term.
+
+    The article id extends the sort key, so a very common term spreads over
+    several files.
+    """
+    index.repartitionByRange("term", "article_id").sortWithinPartitions("term", "article_id").write.parquet(path)
 
 
 def near_duplicate_articles(article: DataFrame, threshold: float = 0.9) -> DataFrame:
@@ -125,6 +150,12 @@ def news_search_job(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM
     return news_search(Tables(spark, base_dir).article, term)
 
 
+def news_search_index_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'news_search_index')}/index"
+    write_search_index(news_search_index(Tables(spark, base_dir).article), path)
+    return spark.read.parquet(path)
+
+
 def near_duplicate_articles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_duplicate_articles(Tables(spark, base_dir).article)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchline.functions import trim_id
+from pitchline.functions import trim_id, utc_date
 from pitchline.operators.current import CURRENT_BIDS_SQL as _BIDS
-from pitchline.operators.current import current_bids
+from pitchline.operators.current import BID_KEY, current_bids, valid_reports
 from pitchline.operators.graph import connected_components, links_through
 from pitchline.schema import TRANSFER_STATUSES
 from pitchline.sources.tables import Tables
@@ -97,8 +97,52 @@ def approx_top_rumoured_players(transfer: DataFrame, share: float = 0.01) -> Dat
             .select("player_id", F.col("c").cast("double").alias("reports_estimate")))
 
 
+def bid_status_history(transfer: DataFrame) -> DataFrame:
+    """The periods in which each bid kept one status: (player_id, team, status, valid_from, valid_to, reports).
+
+    Of reports at one moment the greatest status text counts. A period ends
+    where the next begins; the last one is open and holds the current status.
+    """
+    reports = valid_reports(transfer).groupBy(*BID_KEY, "reported_at").agg(F.max("status").alias("status"))
+    bid = Window.partitionBy(*BID_KEY)
+    changed = ~F.lag("status").over(bid.orderBy("reported_at")).eqNullSafe(F.col("status"))
+    numbered = reports.withColumn("changed", changed).withColumn("period", F.count_if("changed").over(bid.orderBy("reported_at")))
+    periods = numbered.groupBy(*BID_KEY, "period", "status").agg(
+        F.min("reported_at").alias("valid_from"), F.count("*").alias("reports"))
+    return periods.select(*BID_KEY, "status", "valid_from",
+                          F.lead("valid_from").over(bid.orderBy("period")).alias("valid_to"), "reports")
+
+
+def bids_against_value(transfer: DataFrame, valuation: DataFrame) -> DataFrame:
+    """Offers of completed moves beside the player's latest valuation up to that day.
+
+    Bids and valuations are put in one order per player. Both are reduced
+    first, to one bid a club and one valuation a day, so a much-reported
+    player has few rows left. Missing and non-positive values do not count.
+    """
+    bids = current_bids(transfer).where(F.col("status") == "EFFETTUATO").select(
+        *BID_KEY, utc_date("reported_at").alias("day"), "offer", F.lit(True).alias("is_bid"))
+    values = (valuation.where(F.col("market_value") > 0)
+              .groupBy(trim_id("player_id").alias("player_id"), F.col("valued_on").alias("day"))
+              .agg(F.max("market_value").alias("market_value")))
+    value = F.when(F.col("market_value").isNotNull(), F.struct(F.col("day").alias("valued_on"), "market_value"))
+    until = Window.partitionBy("player_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = bids.unionByName(values, allowMissingColumns=True).withColumn("known", F.max(value).over(until)).where("is_bid")
+    return found.select(*BID_KEY, F.col("day").alias("bid_on"), "offer", "known.valued_on", "known.market_value",
+                        (F.col("offer") / F.col("known.market_value")).alias("ratio"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def bid_status_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bid_status_history(Tables(spark, base_dir).transfer)
+
+
+def bids_against_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return bids_against_value(t.transfer, t.valuation)
+
+
 def transfer_rumours_job(spark: SparkSession, base_dir: str, min_count: int = 3) -> DataFrame:
     t = Tables(spark, base_dir)
     return transfer_rumours(t.transfer, t.player, min_count)
@@ -152,3 +196,22 @@ b AS (SELECT player_id, {_STATUS_COUNTS} FROM ({_BIDS}) GROUP BY player_id)
 SELECT r.player_id, reports, coalesce(possible, 0) AS possible, coalesce(fake, 0) AS fake,
        coalesce(fell_through, 0) AS fell_through, coalesce(completed, 0) AS completed
 FROM r LEFT JOIN b USING (player_id)"""
+
+BID_STATUS_HISTORY_SQL = """
+WITH r AS (
+  SELECT rtrim(player_id) AS player_id, team, reported_at, max(status) AS status FROM transfer
+  WHERE status IN ('SALTATO', 'FAKE', 'POSSIBILE', 'EFFETTUATO') GROUP BY ALL),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY player_id, team ORDER BY reported_at)
+          - row_number() OVER (PARTITION BY player_id, team, status ORDER BY reported_at) AS island FROM r),
+p AS (SELECT player_id, team, status, island, min(reported_at) AS valid_from, count(*) AS reports FROM n GROUP BY ALL)
+SELECT player_id, team, status, valid_from,
+       lead(valid_from) OVER (PARTITION BY player_id, team ORDER BY valid_from) AS valid_to, reports
+FROM p"""
+
+BIDS_AGAINST_VALUE_SQL = f"""
+WITH b AS (SELECT *, CAST(reported_at AS DATE) AS bid_on FROM ({_BIDS}) WHERE status = 'EFFETTUATO'),
+v AS (SELECT rtrim(player_id) AS player_id, valued_on, max(market_value) AS market_value
+      FROM valuation WHERE market_value > 0 GROUP BY ALL)
+SELECT b.player_id, b.team, b.bid_on, b.offer, v.valued_on, v.market_value, b.offer / v.market_value AS ratio
+FROM b ASOF LEFT JOIN v ON b.player_id = v.player_id AND b.bid_on >= v.valued_on"""

@@ -54,6 +54,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("article_id", L), ("published", D), ("body", S), ("author", S), ("team", S)),
 }
 
+# Tables beside the eleven that are loaded and checked: they are only read.
+SUPPLEMENTS: dict[str, T.StructType] = {
+    "valuation": _struct(("player_id", S), ("valued_on", D), ("market_value", I)),
+}
+
 # Tables in load order: every parent comes before its children.
 LOAD_ORDER = [
     "competition", "stadium", "coach", "referee", "team", "player", "article",

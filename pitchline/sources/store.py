@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -114,11 +115,15 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
     quarantined; then every row whose reference finds no loaded parent.
     Each row carries the first rule it fails through one left join per
     reference, and the decided table is persisted once and written twice:
-    clean rows to ``out_dir/clean/<table>``, quarantined rows with their
-    table and first failed rule to ``out_dir/quarantine/<table>``. Returns
-    (table, loaded, quarantined).
+    clean rows to ``clean/<table>``, quarantined rows with their table and
+    first failed rule to ``quarantine/<table>``, both in a new folder of
+    ``out_dir``. That folder is published once all tables are written, so a
+    failed load leaves the tables of the one before in place: see
+    ``published_load``. Returns (table, loaded, quarantined).
     """
     spark = next(iter(raw.values())).sparkSession
+    load = f"load-{uuid.uuid4().hex[:12]}"
+    folder = os.path.join(out_dir, load)
     loaded: dict[str, DataFrame] = {}
     report: dict[str, DataFrame] = {}
 
@@ -154,9 +159,9 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
         decided = (flagged.where(F.col("rule").isNotNull()).select(*cols, "rule")
                    .unionByName(ok.select(*cols, "rule"))
                    .persist(StorageLevel.MEMORY_AND_DISK))
-        clean_path = os.path.join(out_dir, "clean", name)
+        clean_path = os.path.join(folder, "clean", name)
         decided.where(F.col("rule").isNull()).select(*cols).write.mode("overwrite").parquet(clean_path)
-        q_path = os.path.join(out_dir, "quarantine", name)
+        q_path = os.path.join(folder, "quarantine", name)
         (decided.where(F.col("rule").isNotNull())
          .select(F.lit(name).alias("table"), "rule", F.to_json(F.struct(*cols)).alias("row"))
          .write.mode("overwrite").parquet(q_path))
@@ -171,12 +176,20 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
     for level in load_levels():
         with ThreadPoolExecutor(max_workers=len(level)) as pool:
             list(pool.map(load_one, level))
+    (spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("published_at"))
+     .write.mode("append").parquet(os.path.join(out_dir, "published")))
     out = report[LOAD_ORDER[0]]
     for name in LOAD_ORDER[1:]:
         out = out.unionByName(report[name])
     return out
 
 
+def published_load(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the latest load under ``out_dir`` that wrote all its tables."""
+    published = spark.read.parquet(os.path.join(out_dir, "published"))
+    return os.path.join(out_dir, published.agg(F.max_by("load", "published_at")).first()[0])
+
+
 def load_levels() -> list[list[str]]:
     """Tables grouped so that every table's parents are in an earlier group."""
     level: dict[str, int] = {}

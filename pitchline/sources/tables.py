@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchline.schema import SCHEMAS
+from pitchline.schema import SCHEMAS, SUPPLEMENTS
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     The declared schema, not the file's, decides the column types, so a
     file with extra columns or narrower types still reads the same way.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spark.read.schema((SCHEMAS | SUPPLEMENTS)[name]).parquet(table_path(base_dir, name))
 
 
 class Tables:
@@ -30,7 +30,7 @@ class Tables:
         self.base_dir = base_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS or name in SUPPLEMENTS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
 

@@ -8,13 +8,13 @@ import os
 
 import duckdb
 
-from pitchline.schema import SCHEMAS
+from pitchline.schema import SCHEMAS, SUPPLEMENTS
 
 
 def duck(base_dir: str, tables=None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in tables or SCHEMAS:
+    for name in tables or SCHEMAS | SUPPLEMENTS:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pitchline.plans import leagues as L
 from pitchline.plans import matches as M
 from pitchline.plans import news as N
 from pitchline.plans import officials as O
@@ -28,6 +29,10 @@ CASES = [
     (T.transfer_rumours_job, T.TRANSFER_RUMOURS_SQL),
     (T.transfer_market_activity_job, T.TRANSFER_MARKET_ACTIVITY_SQL),
     (T.transfer_status_mix_job, T.TRANSFER_STATUS_MIX_SQL),
+    (T.bid_status_history_job, T.BID_STATUS_HISTORY_SQL),
+    (T.bids_against_value_job, T.BIDS_AGAINST_VALUE_SQL),
+    (L.club_season_form_job, L.CLUB_SEASON_FORM_SQL),
+    (L.fixture_gaps_job, L.FIXTURE_GAPS_SQL),
     (O.referee_workload_job, O.REFEREE_WORKLOAD_SQL),
     (O.referee_home_win_rate_job, O.REFEREE_HOME_WIN_RATE_SQL),
     (O.match_crews_job, O.MATCH_CREWS_SQL),

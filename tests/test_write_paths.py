@@ -120,6 +120,7 @@ def test_load_quarantines_and_counts(spark, request, which):
     out = _tmp()
     rep = {r.table: (r.loaded, r.quarantined) for r in ST.load_tables(raw, out, dt.date(2026, 1, 1)).collect()}
     assert set(rep) == set(LOAD_ORDER)
+    out = ST.published_load(spark, out)
     for name in LOAD_ORDER:
         clean = spark.read.parquet(os.path.join(out, "clean", name))
         assert clean.count() == rep[name][0]
@@ -132,6 +133,17 @@ def test_load_quarantines_and_counts(spark, request, which):
     assert sum(r[1] for r in rep.values()) > 0
 
 
+def test_failed_load_keeps_the_tables_before_it(spark, odd_dir):
+    raw, out = ST.read_raw_tables(spark, odd_dir), _tmp()
+    ST.load_tables(raw, out, dt.date(2026, 1, 1))
+    before = ST.published_load(spark, out)
+    # A table that cannot be read to its end: made up for the test.
+    raw["match_result"] = raw["match_result"].withColumn("division", F.raise_error(F.lit("unreadable")).cast("smallint"))
+    with pytest.raises(Exception, match="unreadable"):
+        ST.load_tables(raw, out, dt.date(2026, 1, 1))
+    assert ST.published_load(spark, out) == before
+
+
 def test_score_layout_keeps_every_row(spark, odd_dir):
     t = Tables(spark, odd_dir)
     path = os.path.join(_tmp(), "m")
