@@ -74,28 +74,34 @@ def _tokens(c) -> Column:
     return F.regexp_extract_all(c, F.lit(rf"{_ALNUM}+"), 0)
 
 
+def _word_pairs(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, pair): the distinct hashes of each text's neighbouring words, and of its single words."""
+    words = texts.select(key, _tokens(F.col(text)).alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
+    # The outer form keeps Spark from computing the pairs once more, to filter out texts without words.
+    singles = F.transform("words", lambda w: F.xxhash64(w))
+    return words.select(key, F.explode_outer(F.array_distinct(F.concat(singles, pairs))).alias("pair"))
+
+
 def player_news_mentions(player: DataFrame, article: DataFrame) -> DataFrame:
     """How many articles mention each player's full name, first and last seen.
 
     A full name is matched in the normalised body with no letter or digit
-    directly before or after it. Articles meet names in an equi-join on whole
-    names: every run of words that is as long as some name is looked up, so
-    candidates grow with the mentions and not with how common a first name
-    is. Only candidates run the exact match, once for all players of a name.
+    directly before or after it. Articles meet names in an equi-join on a word
+    or two neighbouring words: those of each name that the fewest other names
+    have. A common first name is never one, so candidates grow with the
+    mentions. Only candidates run the exact match, once for all players of a
+    name.
     """
     players = player.select(trim_id("player_id").alias("player_id"),
                             normalize_text(F.concat_ws(" ", "first_name", "last_name")).alias("name")).distinct()
-    names = (players.select("name").distinct().withColumn("words", _tokens(F.col("name"))).where(F.size("words") > 0)
-             .select("name", F.size("words").alias("length"), F.xxhash64("words").alias("run")))
-    lengths = names.agg(F.collect_set("length").alias("lengths"))  # one row with a few small numbers
-    arts = (article.select("article_id", "published", normalize_text("body").alias("text")).dropDuplicates(["article_id"]))
-    runs = F.transform("lengths", lambda n: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("words") - n + 1, F.lit(1))),
-        lambda at: F.xxhash64(F.slice("words", at, n))))
-    found = (arts.select("article_id", _tokens(F.col("text")).alias("words")).crossJoin(lengths)
-             .select("article_id", F.explode(F.array_distinct(F.flatten(runs))).alias("run")))
+    pairs = _word_pairs(players.select("name", F.col("name").alias("text")).distinct(), "name", "text")
+    shared = pairs.groupBy("pair").agg(F.count("*").alias("names"))
+    names = pairs.join(shared, "pair").groupBy("name").agg(F.min_by("pair", F.struct("names", "pair")).alias("pair"))
+    arts = article.select("article_id", "published", normalize_text("body").alias("text")).dropDuplicates(["article_id"])
+    found = _word_pairs(arts, "article_id", "text").join(names, "pair")
     pattern = F.concat(F.lit(f"(?<!{_ALNUM})"), _literal(F.col("name")), F.lit(f"(?!{_ALNUM})"))
-    hits = found.join(names, "run").join(arts, "article_id").where(F.regexp_like("text", pattern))
+    hits = found.join(arts, "article_id").where(F.regexp_like("text", pattern))
     mentioned = hits.groupBy("name").agg(
         F.count("*").alias("mentions"),
         F.min("published").alias("first_seen"),
