@@ -48,14 +48,23 @@ def flag_match_reports(reports: DataFrame, team: DataFrame, competition: DataFra
 
 def flag_transfer_reports(reports: DataFrame, player: DataFrame, team: DataFrame) -> DataFrame:
     """Rumour reports (ids unpadded) with ``reason``: bad_status, null_offer,
-    unknown_player or unknown_team (null when valid)."""
+    unknown_player or unknown_team (null when valid).
+
+    Players and clubs are looked up once per distinct pair, so a much-rumoured
+    player is not joined report by report; only the unknown pairs, which are
+    few, meet the reports.
+    """
     d = reports.withColumn("player_id", trim_id("player_id"))
-    d = _known(d, player.select(trim_id("player_id").alias("_pid")), ["player_id"], "_player_ok")
-    d = _known(d, team.select(F.col("name").alias("_team_name")), ["team"], "_team_ok")
+    pairs = _known(d.select("player_id", "team").distinct(), player.select(trim_id("player_id").alias("_pid")),
+                   ["player_id"], "_player_ok")
+    pairs = _known(pairs, team.select(F.col("name").alias("_team_name")), ["team"], "_team_ok")
+    unknown = pairs.select(
+        F.col("player_id").alias("_pid"), F.col("team").alias("_team"),
+        first_failure([("unknown_player", F.col("_player_ok").isNull()),
+                       ("unknown_team", F.col("_team_ok").isNull())]).alias("_unknown")).where("_unknown IS NOT NULL")
+    d = d.join(unknown, d["player_id"].eqNullSafe(unknown["_pid"]) & d["team"].eqNullSafe(unknown["_team"]), "left")
     reason = first_failure([
         ("bad_status", ~F.col("status").isin(TRANSFER_STATUSES) | F.col("status").isNull()),
         ("null_offer", F.col("offer").isNull()),
-        ("unknown_player", F.col("_player_ok").isNull()),
-        ("unknown_team", F.col("_team_ok").isNull()),
     ])
-    return d.withColumn("reason", reason).drop("_player_ok", "_team_ok")
+    return d.withColumn("reason", F.coalesce(reason, F.col("_unknown"))).drop("_pid", "_team", "_unknown")

@@ -101,7 +101,7 @@ def goalkeeper_records(player_stat: DataFrame) -> DataFrame:
             .withColumn("per_period", F.col("goals_conceded") / F.col("periods")))
 
 
-def _coaches_of(teams: DataFrame, team: DataFrame, coach: DataFrame) -> DataFrame:
+def coaches_of(teams: DataFrame, team: DataFrame, coach: DataFrame) -> DataFrame:
     """Coach names of the given clubs (column ``team``)."""
     t = (team.select(F.col("name").alias("team"), trim_id("coach_id").alias("coach_id"))
          .join(teams, "team", "left_semi"))
@@ -109,18 +109,33 @@ def _coaches_of(teams: DataFrame, team: DataFrame, coach: DataFrame) -> DataFram
     return t.join(c, "coach_id").select("first_name", "last_name", "team").distinct()
 
 
+def top_career_goals(player_stat: DataFrame, player: DataFrame) -> DataFrame:
+    """Per club (``team``), the career ``goals`` of its present player who has scored most.
+
+    Goals are summed before the join, so it sees one row per player.
+    """
+    career = distinct_stats(player_stat).groupBy("player_id").agg(F.sum("goals").alias("goals"))
+    clubs = distinct_players(player).where(F.col("team").isNotNull()).select("player_id", "team")
+    return clubs.join(career, "player_id").groupBy("team").agg(F.max("goals").alias("goals"))
+
+
 def coaches_of_scorers(player_stat: DataFrame, player: DataFrame, team: DataFrame,
                        coach: DataFrame, goals: int = 50) -> DataFrame:
-    """Coaches whose club has a player with more than ``goals`` career goals.
+    """Coaches whose club has a player with more than ``goals`` career goals."""
+    clubs = top_career_goals(player_stat, player).where(F.col("goals") > goals)
+    return coaches_of(clubs, team, coach)
 
-    Goals are summed before any join, so the joins see one row per scorer.
-    """
-    career = (distinct_stats(player_stat).groupBy("player_id")
-              .agg(F.sum("goals").alias("g")).where(F.col("g") > goals))
-    clubs = (distinct_players(player).where(F.col("team").isNotNull())
-             .select("player_id", "team").join(career, "player_id", "left_semi")
-             .select("team").distinct())
-    return _coaches_of(clubs, team, coach)
+
+def home_attack(matches: DataFrame) -> DataFrame:
+    """Per club (``team``) with a home win, its mean home score in home wins divided by
+    the mean home score of all ``matches``, as exact numerator and denominator."""
+    wins = (matches.where(F.col("home_score") > F.col("away_score")).groupBy(F.col("home_team").alias("team"))
+            .agg(F.sum("home_score").alias("club_sum"), F.count("*").alias("club_n")))
+    totals = matches.agg(F.sum("home_score").alias("all_sum"), F.count("*").alias("all_n"))
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    return wins.crossJoin(F.broadcast(totals)).select(
+        "team", (exact("club_sum") * exact("all_n")).cast("decimal(38,0)").alias("numerator"),
+        (exact("all_sum") * exact("club_n")).cast("decimal(38,0)").alias("denominator"))
 
 
 def coaches_of_home_attack(match_result: DataFrame, team: DataFrame, coach: DataFrame,
@@ -128,22 +143,14 @@ def coaches_of_home_attack(match_result: DataFrame, team: DataFrame, coach: Data
     """Coaches of clubs whose mean home score in home wins exceeds ``multiplier``
     times the mean home score of all current matches.
 
-    The multiplier is an exact fraction p/q and the test
-    ``club_sum * all_n * q > p * all_sum * club_n`` runs in decimal(38, 0),
+    The multiplier is an exact fraction and the test runs on whole numbers,
     so no rounding of either mean can flip a boundary case.
     """
     frac = Fraction(Decimal(str(multiplier)))
-    p, q = frac.numerator, frac.denominator
-    m = current_matches(match_result)
-    wins = (m.where(F.col("home_score") > F.col("away_score")).groupBy("home_team")
-            .agg(F.sum("home_score").alias("club_sum"), F.count("*").alias("club_n")))
-    totals = m.agg(F.sum("home_score").alias("all_sum"), F.count("*").alias("all_n"))
-    dec = "decimal(38,0)"
-    lhs = F.col("club_sum").cast(dec) * F.col("all_n").cast(dec) * F.lit(q).cast(dec)
-    rhs = F.lit(p).cast(dec) * F.col("all_sum").cast(dec) * F.col("club_n").cast(dec)
-    clubs = (wins.crossJoin(F.broadcast(totals)).where(lhs > rhs)
-             .select(F.col("home_team").alias("team")))
-    return _coaches_of(clubs, team, coach)
+    times = lambda c, n: F.col(c) * F.lit(n).cast("decimal(38,0)")
+    clubs = home_attack(current_matches(match_result)).where(
+        times("numerator", frac.denominator) > times("denominator", frac.numerator))
+    return coaches_of(clubs, team, coach)
 
 
 def stadium_sharing(team: DataFrame) -> DataFrame:

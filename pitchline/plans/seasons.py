@@ -227,31 +227,36 @@ def _winner():
     return F.when(h > a, F.col("home_team")).when(h < a, F.col("away_team"))
 
 
+def season_winners(matches: DataFrame, competition: DataFrame) -> DataFrame:
+    """Winner of each season of every competition: the result of the season's last match.
+
+    ``year`` is the season's end year. The last match has the greatest date,
+    ties going to the smallest home club. Two partial aggregations (last date
+    per season, then smallest home club on that date) replace a window sort,
+    so a season with many matches never sorts in one task.
+    """
+    lab = label_seasons(matches, competition).where(F.col("season").isNotNull())
+    last_day = lab.groupBy(*GROUP).agg(F.max("match_date").alias("match_date"))
+    finals = lab.join(last_day, [*GROUP, "match_date"], "left_semi")
+    final = finals.groupBy(*GROUP).agg(
+        F.min(F.struct("home_team", "home_score", "away_score", "away_team")).alias("m"))
+    return (final.select("zone_name", "division", F.col("m.*"), (F.col("season") + 1).alias("end_year"))
+            .select("zone_name", "division", _winner().alias("winner"),
+                    F.lpad(F.col("end_year").cast("string"), 4, "0").alias("year")))
+
+
 def cup_winners(match_result: DataFrame, competition: DataFrame, zone: str,
                 division: int = 0) -> DataFrame:
-    """Winner of each season of a cup: the result of the season's last match.
+    """Winner of each season of a cup, latest first; see ``season_winners``.
 
-    The season is labelled by its end year. The last match has the greatest
-    date, ties going to the smallest home club. Two partial aggregations
-    (last date per season, then smallest home club on that date) replace a
-    window sort, so a season with many matches never sorts in one task.
+    Only matches with a report of this cup can belong to it, so their keys
+    are selected first and the rest of the feed is not aggregated.
     """
-    comp = competition.where((F.col("zone_name") == zone) & (F.col("division") == division))
-    cur = current_matches(match_result).where(
-        (F.col("zone_name") == zone) & (F.col("division") == division))
-    md = month_day("match_date")
-    y = F.year("match_date")
-    lab = (with_templates(cur, comp)
-           .withColumn("label", F.when(md >= F.col("start_md"), y + 1)
-                       .when(md <= F.col("end_md"), y))
-           .where(F.col("label").isNotNull()))
-    last_day = lab.groupBy("label").agg(F.max("match_date").alias("match_date"))
-    finals = lab.join(last_day, ["label", "match_date"], "left_semi")
-    final = finals.groupBy("label").agg(
-        F.min(F.struct("home_team", "home_score", "away_score", "away_team")).alias("m"))
-    return (final.select(F.col("m.*"), "label")
-            .select(_winner().alias("winner"), F.lpad(F.col("label").cast("string"), 4, "0").alias("year"))
-            .orderBy(F.desc("year")))
+    here = (F.col("zone_name") == zone) & (F.col("division") == division)
+    keys = match_result.where(here).select("match_date", "home_team").distinct()
+    reports = match_result.join(keys, ["match_date", "home_team"], "left_semi")
+    winners = season_winners(current_matches(reports).where(here), competition.where(here))
+    return winners.select("winner", "year").orderBy(F.desc("year"))
 
 
 def cup_winners_literal(match_result: DataFrame, competition: DataFrame, zone: str,

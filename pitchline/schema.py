@@ -57,6 +57,8 @@ SCHEMAS: dict[str, T.StructType] = {
 # Tables beside the eleven that are loaded and checked: they are only read.
 SUPPLEMENTS: dict[str, T.StructType] = {
     "valuation": _struct(("player_id", S), ("valued_on", D), ("market_value", I)),
+    "request": _struct(("request_id", L), ("menu_item", SH), ("zone_name", S),
+                       ("start_year", I), ("argument", S)),
 }
 
 # Tables in load order: every parent comes before its children.

@@ -2,34 +2,33 @@
 
 Every job reads new report files with the declared schema as they arrive
 and keeps its progress in a checkpoint folder, so a stopped job resumes
-where it left off. Tables that are upserted by key are kept as a
-merge-on-read log: each micro-batch writes the rows it changed to its own
-``batch_id=<n>`` folder (overwritten if the batch is replayed, so a replay
-never doubles a row) and a reader takes the latest batch's row per key.
+where it left off. No job keeps streaming state: each micro-batch is written
+to a log, and what the batch touches is then worked out from the years of the
+log that it falls in. However late or often a report arrives,
+the result is the same, and a batch costs no more as the log grows older.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitchline.functions import trim_id, utc_date
+from pitchline.operators.current import MATCH_KEY, current_bids, current_matches, latest_per_key
 from pitchline.operators.seasons import label_seasons
 from pitchline.operators.validation import flag_match_reports, flag_transfer_reports
 from pitchline.plans.seasons import GROUP, season_tables
 from pitchline.schema import SCHEMAS, TRANSFER_STATUSES
 from pitchline.session import run_dir
-from pitchline.sources.store import publish_season_tables, read_season_tables
+from pitchline.sources.store import clean_match_reports, publish_season_tables, read_season_tables
 from pitchline.sources.tables import Tables
 
-MATCH_KEY = ["match_date", "home_team"]
-BID_KEY = ["player_id", "team"]
-
 
 def feed_stream(spark: SparkSession, base_dir: str, name: str,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -45,46 +44,61 @@ def feed_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(path)
 
 
-class UpsertLog:
-    """A table upserted by key, stored as one folder of changed rows per micro-batch."""
+class BatchLog:
+    """Rows of successive micro-batches in folders ``year=<y>/batch_id=<n>``.
+
+    A replayed batch replaces its own folders, so its rows never double. A
+    reader that names years lists and reads only theirs. Rows without a year
+    are filed under 0, as are all rows of a log that is only read as a whole.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
-        self.spark, self.path, self.key, self.schema = spark, path, key, schema
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, year: Column | None = None):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.year = F.lit(0) if year is None else F.coalesce(year, F.lit(0))
 
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        (changed.select(*[f.name for f in self.schema.fields])
-         .write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}")))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        (rows.select(*self.schema.names, self.year.cast("int").alias("year"),
+                     F.lit(batch_id).cast("long").alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year", "batch_id").parquet(self.path))
 
-    def history(self) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+    def read(self, folders: str = "year=*") -> DataFrame:
+        """The rows in the folders that match a pattern, with their ``year`` and ``batch_id``."""
+        full = T.StructType([*self.schema.fields, T.StructField("year", T.IntegerType()),
+                             T.StructField("batch_id", T.LongType())])
         try:
-            return self.spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+            return (self.spark.read.schema(full).option("basePath", self.path)
+                    .parquet(os.path.join(self.path, folders)))
+        except AnalysisException:  # no such folder has been written
             return self.spark.createDataFrame([], full)
 
-    def read(self, upto: int | None = None) -> DataFrame:
-        """The table as of batch ``upto`` (default: the latest)."""
-        h = self.history()
-        if upto is not None:
-            h = h.where(F.col("batch_id") <= upto)
-        rest = [f.name for f in self.schema.fields if f.name not in self.key]
-        latest = h.groupBy(*self.key).agg(F.max(F.struct("batch_id", *rest)).alias("_r"))
-        return latest.select(*[F.col(c) if c in self.key else F.col(f"_r.{c}").alias(c)
-                               for c in [f.name for f in self.schema.fields]])
+    def read_years(self, years: Iterable[int]) -> DataFrame:
+        return self.read("year={" + ",".join(str(y) for y in sorted(years)) + "}")
+
+    def years_of(self, batch_id: int) -> list[int]:
+        return [r[0] for r in self.read(f"year=*/batch_id={batch_id}").select("year").distinct().collect()]
+
+    def touched(self, batch_id: int, key: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The keys that a batch has rows of, and all rows of these keys so far.
 
+        All rows of a key must be of one year; only the batch's years are read.
+        """
+        keys = self.read(f"year=*/batch_id={batch_id}").select("year", *key).distinct()
+        return keys.drop("year"), self.read_years(self.years_of(batch_id)).join(keys, ["year", *key], "left_semi")
 
-def _run(query_builder, checkpoint: str, name: str):
-    """Start one streaming query that processes everything available, then wait."""
-    q = (query_builder.option("checkpointLocation", os.path.join(checkpoint, name))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
 
+def _run(stream: DataFrame, update: Callable[[DataFrame, int], None], root: str, name: str) -> None:
+    """Pass everything that has arrived to ``update``, batch by batch, then stop."""
+    (stream.writeStream.foreachBatch(update)
+     .option("checkpointLocation", os.path.join(root, "_checkpoints", name))
+     .trigger(availableNow=True).start().awaitTermination())
 
-def _latest(df: DataFrame, key: list[str], order: list[str], rest: list[str]) -> DataFrame:
-    """Streaming latest-report-per-key: a stateful max over an ordered struct."""
-    return (df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_r"))
-            .select(*key, *[F.col(f"_r.{c}").alias(c) for c in order + rest]))
+
+def _fields(*columns: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in columns])
+
+
+REASON = T.StructField("reason", T.StringType())
 
 
 # ---------------------------------------------------------------- match reports
@@ -99,47 +113,49 @@ def ingest_match_reports(stream: DataFrame, team: DataFrame, competition: DataFr
     recorded_at, then home score, away score, away club), whatever the
     batching or arrival order. Returns the clean table.
     """
-    spark = stream.sparkSession
-    flagged = flag_match_reports(stream, team, competition)
-    ck = os.path.join(root, "_checkpoints")
-    _run(flagged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-         .option("path", os.path.join(root, "quarantine")), ck, "quarantine")
-    log = UpsertLog(spark, os.path.join(root, "match"), MATCH_KEY, SCHEMAS["match_result"])
-    cur = _latest(flagged.where(F.col("reason").isNull()), MATCH_KEY,
-                  ["recorded_at", "home_score", "away_score", "away_team"], ["zone_name", "division"])
-    _run(cur.writeStream.outputMode("update").foreachBatch(log.write), ck, "match")
-    return log.read()
+    spark, schema = stream.sparkSession, SCHEMAS["match_result"]
+    arrived = BatchLog(spark, os.path.join(root, "reports"), schema)
+    bad = BatchLog(spark, os.path.join(root, "quarantine"), T.StructType([*schema.fields, REASON]))
+    clean = BatchLog(spark, os.path.join(root, "match"), schema)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived.write(batch, batch_id)
+        reports = arrived.read(f"year=*/batch_id={batch_id}").select(*schema.names)
+        bad.write(flag_match_reports(reports, team, competition).where(F.col("reason").isNotNull()), batch_id)
+        clean.write(clean_match_reports(reports, team, competition), batch_id)
+
+    _run(stream, update, root, "match")
+    return current_matches(clean.read()).select(*schema.names)
 
-GROUP_STATE = T.StructType([T.StructField(n, t) for n, t in [
-    ("zone_name", T.StringType()), ("division", T.ShortType()), ("season", T.IntegerType()),
-    ("present", T.BooleanType())]])
+
+GROUP_STATE = _fields(("zone_name", T.StringType()), ("division", T.ShortType()), ("season", T.IntegerType()),
+                      ("present", T.BooleanType()))
 
 
 def live_standings(stream: DataFrame, competition: DataFrame, root: str) -> DataFrame:
     """Keep every competition season's league table current as reports stream in.
 
-    After each micro-batch only the seasons touched by a changed match (in
-    its new or its previous version) are recomputed and their folders
-    replaced. Each batch also records, per touched season, whether it still
-    has matches; a season left empty by corrections is hidden from the
-    returned standings, since replacing its folder with no rows would keep
-    the old table. Returns the published standings.
+    After each micro-batch only the seasons in which some report ever put a
+    match of the batch are recomputed, from the calendar years they cover,
+    and their folders replaced. Each batch also records, per touched season,
+    whether it still has matches; a season left empty by corrections is
+    hidden from the returned standings, since replacing its folder with no
+    rows would keep the old table. Returns the published standings.
     """
     spark = stream.sparkSession
     scored = stream.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-    log = UpsertLog(spark, os.path.join(root, "match"), MATCH_KEY, SCHEMAS["match_result"])
-    groups = UpsertLog(spark, os.path.join(root, "seasons"), GROUP, GROUP_STATE)
+    log = BatchLog(spark, os.path.join(root, "match"), SCHEMAS["match_result"], F.year("match_date"))
+    groups = BatchLog(spark, os.path.join(root, "seasons"), GROUP_STATE)
     out = os.path.join(root, "standings")
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        log.write(changed, batch_id)
-        keys = changed.select(*MATCH_KEY)
-        before = log.read(batch_id - 1).join(keys, MATCH_KEY, "left_semi")
-        touched = (label_seasons(changed.select(*before.columns).unionByName(before), competition)
-                   .where(F.col("season").isNotNull()).select(*GROUP).distinct()
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        now = (label_seasons(log.read(batch_id), competition).join(touched, GROUP, "left_semi")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        _, reports = log.touched(batch_id, MATCH_KEY)
+        touched = (label_seasons(reports, competition).where(F.col("season").isNotNull())
+                   .select(*GROUP).distinct().persist(StorageLevel.MEMORY_AND_DISK))
+        seasons = {r[0] for r in touched.select("season").distinct().collect()}
+        matches = current_matches(log.read_years(seasons | {s + 1 for s in seasons}))
+        now = (label_seasons(matches, competition).join(touched, GROUP, "left_semi")
                .persist(StorageLevel.MEMORY_AND_DISK))
         publish_season_tables(season_tables(now), out)
         filled = now.select(*GROUP).distinct().withColumn("present", F.lit(True))
@@ -148,32 +164,18 @@ def live_standings(stream: DataFrame, competition: DataFrame, root: str) -> Data
         now.unpersist()
         touched.unpersist()
 
-    cur = _latest(scored, MATCH_KEY, ["recorded_at", "home_score", "away_score", "away_team"],
-                  ["zone_name", "division"])
-    _run(cur.writeStream.outputMode("update").foreachBatch(update),
-         os.path.join(root, "_checkpoints"), "standings")
+    _run(scored, update, root, "standings")
+    none = season_tables(label_seasons(spark.createDataFrame([], SCHEMAS["match_result"]), competition))
     try:
-        published = read_season_tables(spark, out)
-    except AnalysisException:
-        return season_tables(label_seasons(log.read(), competition).where("season IS NOT NULL"))
-    emptied = groups.read().where(~F.col("present")).select(*GROUP)
+        published = read_season_tables(spark, out, none.schema)
+    except AnalysisException:  # no batch has come yet
+        return none
+    emptied = latest_per_key(groups.read(), GROUP, ["batch_id", "present"]).where(~F.col("present"))
     return published.join(emptied, GROUP, "left_anti")
 
 
 # ---------------------------------------------------------------- rumour reports
 
-BID_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("player_id", T.StringType()), ("team", T.StringType()), ("status", T.StringType()),
-    ("offer", T.ShortType()), ("reported_at", T.TimestampType())]])
-
-
-def _bid_board(valid: DataFrame, root: str, ck: str) -> DataFrame:
-    log = UpsertLog(valid.sparkSession, os.path.join(root, "bids"), BID_KEY, BID_SCHEMA)
-    cur = _latest(valid, BID_KEY, ["reported_at", "status", "offer"], [])
-    _run(cur.writeStream.outputMode("update").foreachBatch(log.write), ck, "bids")
-    return log.read()
-
-
 def ingest_transfer_reports(stream: DataFrame, player: DataFrame, team: DataFrame,
                             root: str) -> DataFrame:
     """Merge the rumour feed into each club's current bid for each player.
@@ -181,96 +183,118 @@ def ingest_transfer_reports(stream: DataFrame, player: DataFrame, team: DataFram
     Invalid reports (unknown status, missing offer, unknown player or club)
     go with their reason to ``root/quarantine``.
     """
-    flagged = flag_transfer_reports(stream, player, team)
-    ck = os.path.join(root, "_checkpoints")
-    _run(flagged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-         .option("path", os.path.join(root, "quarantine")), ck, "quarantine")
-    return _bid_board(flagged.where(F.col("reason").isNull()).drop("reason"), root, ck)
+    spark, schema = stream.sparkSession, SCHEMAS["transfer"]
+    arrived = BatchLog(spark, os.path.join(root, "reports"), schema)
+    bad = BatchLog(spark, os.path.join(root, "quarantine"), T.StructType([*schema.fields, REASON]))
+    bids = BatchLog(spark, os.path.join(root, "bids"), schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived.write(batch, batch_id)
+        reports = arrived.read(f"year=*/batch_id={batch_id}").select(*schema.names)
+        flagged = flag_transfer_reports(reports, player, team).persist(StorageLevel.MEMORY_AND_DISK)
+        bad.write(flagged.where(F.col("reason").isNotNull()), batch_id)
+        bids.write(current_bids(flagged.where(F.col("reason").isNull())), batch_id)
+        flagged.unpersist()
+
+    _run(stream, update, root, "bids")
+    return current_bids(bids.read())
 
 
 def live_transfer_board(stream: DataFrame, root: str) -> DataFrame:
     """Each club's current bid for each player, from reports with a known status."""
-    valid = stream.where(F.col("status").isin(TRANSFER_STATUSES)).withColumn("player_id", trim_id("player_id"))
-    return _bid_board(valid, root, os.path.join(root, "_checkpoints"))
+    bids = BatchLog(stream.sparkSession, os.path.join(root, "bids"), SCHEMAS["transfer"])
+    _run(stream.where(F.col("status").isin(TRANSFER_STATUSES)), bids.write, root, "bids")
+    return current_bids(bids.read())
 
 
-WINDOW_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("window_start", T.TimestampType()), ("player_id", T.StringType()), ("reports", T.LongType()),
-    ("possible", T.LongType()), ("clubs", T.LongType())]])
+WINDOW_KEY = ["window_start", "player_id"]
+WINDOW_SCHEMA = _fields(("window_start", T.TimestampType()), ("player_id", T.StringType()), ("reports", T.LongType()),
+                        ("possible", T.LongType()), ("clubs", T.LongType()))
 
 
 def rumour_window_counts(stream: DataFrame, root: str) -> DataFrame:
     """Weekly (Monday 00:00 UTC) rumour volume per player, updated after each batch.
 
-    No watermark: a report counts however late it arrives, and exact repeats
-    are dropped once by a deduplication over the whole report.
+    A report counts however late it arrives, and exact repeats count once.
+    Each batch counts the weeks and players it has reports of anew.
     """
-    r = stream.withColumn("player_id", trim_id("player_id")).dropDuplicates()
-    w = F.window("reported_at", "7 days", startTime="4 days")
-    counts = (r.groupBy(w.alias("w"), "player_id")
-              .agg(F.count("*").alias("reports"),
-                   F.count_if(F.col("status") == "POSSIBILE").alias("possible"),
-                   F.size(F.collect_set("team")).cast("bigint").alias("clubs"))
-              .select(F.col("w.start").alias("window_start"), "player_id", "reports", "possible", "clubs"))
-    log = UpsertLog(stream.sparkSession, os.path.join(root, "windows"), ["window_start", "player_id"],
-                    WINDOW_SCHEMA)
-    _run(counts.writeStream.outputMode("update").foreachBatch(log.write),
-         os.path.join(root, "_checkpoints"), "windows")
-    return log.read()
+    spark = stream.sparkSession
+    week = F.window("reported_at", "7 days", startTime="4 days")["start"]
+    reports = stream.withColumn("player_id", trim_id("player_id")).withColumn("window_start", week)
+    log = BatchLog(spark, os.path.join(root, "reports"), reports.schema, F.year(utc_date("window_start")))
+    counts = BatchLog(spark, os.path.join(root, "windows"), WINDOW_SCHEMA)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        _, rows = log.touched(batch_id, WINDOW_KEY)
+        counts.write(rows.drop("year", "batch_id").distinct().groupBy(*WINDOW_KEY).agg(
+            F.count("*").alias("reports"), F.count_if(F.col("status") == "POSSIBILE").alias("possible"),
+            F.size(F.collect_set("team")).cast("bigint").alias("clubs")), batch_id)
 
-SPIKE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("day", T.DateType()), ("player_id", T.StringType()), ("clubs", T.LongType())]])
+    _run(reports, update, root, "windows")
+    return latest_per_key(counts.read(), WINDOW_KEY, ["batch_id"], ["reports", "possible", "clubs"]).drop("batch_id")
+
+
+DAY_KEY = ["day", "player_id"]
+LINK_SCHEMA = _fields(("day", T.DateType()), ("player_id", T.StringType()), ("team", T.StringType()))
+ALERT_SCHEMA = _fields(("day", T.DateType()), ("player_id", T.StringType()), ("clubs", T.LongType()))
 
 
 def rumour_spike_alerts(stream: DataFrame, root: str, min_clubs: int = 5) -> DataFrame:
     """Alert once per (UTC day, player) when possible-transfer reports link the
-    player to at least ``min_clubs`` different clubs that day."""
+    player to at least ``min_clubs`` different clubs that day.
+
+    ``root/alerts`` holds each alert with the clubs known when it was given;
+    the returned table has the clubs known by now.
+    """
     spark = stream.sparkSession
-    r = (stream.where(F.col("status") == "POSSIBILE")
-         .select(utc_date("reported_at").alias("day"), trim_id("player_id").alias("player_id"), "team")
-         .dropDuplicates())
-    counts = r.groupBy("day", "player_id").agg(F.count("*").alias("clubs"))
-    count_log = UpsertLog(spark, os.path.join(root, "counts"), ["day", "player_id"], SPIKE_SCHEMA)
-    alerts = UpsertLog(spark, os.path.join(root, "alerts"), ["day", "player_id"], SPIKE_SCHEMA)
+    links = BatchLog(spark, os.path.join(root, "links"), LINK_SCHEMA, F.year("day"))
+    alerts = BatchLog(spark, os.path.join(root, "alerts"), ALERT_SCHEMA, F.year("day"))
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        count_log.write(changed, batch_id)
-        earlier = alerts.history().where(F.col("batch_id") < batch_id).select("day", "player_id")
-        new = changed.where(F.col("clubs") >= min_clubs).join(earlier, ["day", "player_id"], "left_anti")
-        alerts.write(new, batch_id)
+    def spikes(rows: DataFrame) -> DataFrame:
+        clubs = rows.select(*LINK_SCHEMA.names).distinct().groupBy(*DAY_KEY).agg(F.count("team").alias("clubs"))
+        return clubs.where(F.col("clubs") >= min_clubs)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(update),
-         os.path.join(root, "_checkpoints"), "alerts")
-    fired = alerts.history().select("day", "player_id").distinct()
-    return count_log.read().join(fired, ["day", "player_id"], "left_semi")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        links.write(batch, batch_id)
+        _, rows = links.touched(batch_id, DAY_KEY)
+        given = alerts.read_years(links.years_of(batch_id)).where(F.col("batch_id") < batch_id)
+        alerts.write(spikes(rows).join(given, DAY_KEY, "left_anti"), batch_id)
+
+    possible = stream.where(F.col("status") == "POSSIBILE").select(
+        utc_date("reported_at").alias("day"), trim_id("player_id").alias("player_id"), "team")
+    _run(possible, update, root, "alerts")
+    return spikes(links.read())
+
+
+LATE_SCHEMA = _fields(("match_date", T.DateType()), ("home_team", T.StringType()), ("recorded_at", T.TimestampType()),
+                      ("delay_days", T.IntegerType()), ("home_score", T.ShortType()), ("away_score", T.ShortType()))
 
 
 def late_report_monitor(stream: DataFrame, root: str, max_delay_days: int = 2) -> DataFrame:
     """Append match reports recorded more than ``max_delay_days`` after the match
-    to a monitoring table; returns that table."""
+    to a monitoring table; returns that table with every report once.
+
+    Of reports of one match and moment, the one with the greatest home score,
+    then away score, is shown.
+    """
     late = (stream.withColumn("delay_days", F.datediff(utc_date("recorded_at"), F.col("match_date")))
-            .where(F.col("delay_days") > max_delay_days)
-            .dropDuplicates(["match_date", "home_team", "recorded_at"])
-            .select("match_date", "home_team", "recorded_at", "delay_days", "home_score", "away_score"))
-    path = os.path.join(root, "late_reports")
-    _run(late.writeStream.format("parquet").option("path", path),
-         os.path.join(root, "_checkpoints"), "late")
-    schema = T.StructType([T.StructField(n, t) for n, t in [
-        ("match_date", T.DateType()), ("home_team", T.StringType()), ("recorded_at", T.TimestampType()),
-        ("delay_days", T.IntegerType()), ("home_score", T.ShortType()), ("away_score", T.ShortType())]])
-    return stream.sparkSession.read.schema(schema).parquet(path)
+            .where(F.col("delay_days") > max_delay_days))
+    log = BatchLog(stream.sparkSession, os.path.join(root, "late_reports"), LATE_SCHEMA)
+    _run(late, log.write, root, "late")
+    return latest_per_key(log.read(), [*MATCH_KEY, "recorded_at"], ["home_score", "away_score"],
+                          ["delay_days"]).select(*LATE_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- score corrections
 
-REPORT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+REPORT_SCHEMA = _fields(
     ("match_date", T.DateType()), ("home_team", T.StringType()), ("recorded_at", T.TimestampType()),
-    ("home_score", T.ShortType()), ("away_score", T.ShortType()), ("away_team", T.StringType())]])
-CORRECTION_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("home_score", T.ShortType()), ("away_score", T.ShortType()), ("away_team", T.StringType()))
+CORRECTION_SCHEMA = _fields(
     ("match_date", T.DateType()), ("home_team", T.StringType()), ("recorded_at", T.TimestampType()),
     ("old_home", T.ShortType()), ("old_away", T.ShortType()),
-    ("new_home", T.ShortType()), ("new_away", T.ShortType()), ("version", T.LongType())]])
+    ("new_home", T.ShortType()), ("new_away", T.ShortType()))
 
 
 def corrections(reports: DataFrame) -> DataFrame:
@@ -294,37 +318,26 @@ def score_correction_log(stream: DataFrame, root: str) -> DataFrame:
     """Log every report that changes a match's score, with the score it replaces.
 
     The result depends only on report times, not on arrival. Each micro-batch
-    appends its scored reports to a report log, then recomputes the full
-    correction list of every match it touched from that log and writes it
-    stamped with the batch id; the reader keeps, per match, the list of the
-    latest batch that touched it. A report arriving late therefore moves
-    its match's corrections to the right place.
+    lists the corrections of every match it has a report of anew, with a row
+    without a time for each such match; the reader keeps, per match, the list
+    of the latest batch. A report arriving late therefore moves its match's
+    corrections to the right place.
     """
     spark = stream.sparkSession
-    scored = (stream.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-              .select(*[f.name for f in REPORT_SCHEMA.fields]))
-    reports_path = os.path.join(root, "reports")
-    path = os.path.join(root, "corrections")
+    scored = stream.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    reports = BatchLog(spark, os.path.join(root, "reports"), REPORT_SCHEMA, F.year("match_date"))
+    log = BatchLog(spark, os.path.join(root, "corrections"), CORRECTION_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(reports_path, f"batch_id={batch_id}"))
-        logged = T.StructType(REPORT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-        log = (spark.read.schema(logged).parquet(reports_path)
-               .where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        touched = batch.select(*MATCH_KEY).distinct()
-        fixes = corrections(log.join(touched, MATCH_KEY, "left_semi"))
-        marks = touched.select(*MATCH_KEY, F.lit(None).cast("timestamp").alias("recorded_at"))
-        (fixes.unionByName(marks, allowMissingColumns=True)
-         .write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}")))
-
-    _run(scored.writeStream.foreachBatch(update), os.path.join(root, "_checkpoints"), "corrections")
-    try:
-        h = spark.read.schema(CORRECTION_SCHEMA).parquet(path)
-    except AnalysisException:
-        h = spark.createDataFrame([], CORRECTION_SCHEMA)
-    last = h.groupBy(*MATCH_KEY).agg(F.max("version").alias("version"))
-    return (h.join(last, [*MATCH_KEY, "version"], "left_semi")
-            .where(F.col("recorded_at").isNotNull()).drop("version"))
+        reports.write(batch, batch_id)
+        matches, rows = reports.touched(batch_id, MATCH_KEY)
+        log.write(corrections(rows.drop("year", "batch_id")).unionByName(matches, allowMissingColumns=True), batch_id)
+
+    _run(scored, update, root, "corrections")
+    found = log.read()
+    last = found.groupBy(*MATCH_KEY).agg(F.max("batch_id").alias("batch_id"))
+    return (found.where(F.col("recorded_at").isNotNull()).join(last, [*MATCH_KEY, "batch_id"], "left_semi")
+            .select(*CORRECTION_SCHEMA.names))
 
 
 # ---------------------------------------------------------------- jobs
