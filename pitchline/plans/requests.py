@@ -103,6 +103,7 @@ def _at_least(asked: DataFrame, rows: DataFrame, level: str, more: int = 0) -> D
     Numbers are compared with the distinct levels, which are few; the rows
     then join on their level, so only rows of an answer are made.
     """
+    rows = checkpointed(rows)
     levels = rows.select(level).distinct()
     return asked.join(levels, F.col(level) >= F.col("number") + more).join(rows, level)
 
