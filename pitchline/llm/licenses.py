@@ -1,10 +1,11 @@
 """Licences named or quoted in documents, recognised sentence by sentence.
 
-A text's sentences are normalised to lower-case words. Those that are known
-licence sentences become identifiers; everything else is left out. Ordered rules
-then look for sequences of identifiers, the longer and more specific first, and
-take the sentences they match, so that a full licence text is not also reported
-as the shorter ones it contains.
+A text is reduced to its lower-case words and the ends of its sentences and
+lines, so indentation, list and comment marks and line breaks do not matter.
+Known licence sentences become identifiers; everything else is left out.
+Ordered rules then look for sequences of identifiers, the longer and more
+specific first, and take the sentences they match, so that a full licence text
+is not also reported as the shorter ones it contains.
 """
 
 from __future__ import annotations
@@ -14,69 +15,89 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.text import free_name, read_corpus_table
 
-# Sentences of public licence texts and notices, in lower case without punctuation.
+# Sentences of public licence texts and notices, in lower case without punctuation. They count wherever they occur.
 SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files the software to deal in the software without restriction including without limitation the "
     "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
     "persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
     "of the software": "mit-condition",
-    "licensed under the apache license version 2 0": "apache-notice",
-    "licensed under the apache license version 2 0 the license": "apache-notice",
-    "you may not use this file except in compliance with the license": "apache-compliance",
-    "you may obtain a copy of the license at": "apache-copy",
-    "this work is licensed under the gnu general public license version 3": "gpl3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl3-later",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl2-later",
+    "under the apache license version 2 0 the license you may not use this file except in compliance with the "
+    "license": "apache-terms",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following "
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "licensed under cc by nc 4 0": "cc-by-nc-notice",
-    "licensed under cc by 4 0": "cc-by-notice",
-    "licensed under cc by sa 4 0": "cc-by-sa-notice",
-    "all rights reserved": "reserved",
 }
 
-# SPDX name of the licence, and the sentences that state it, in order. Earlier rules take their sentences first.
-RULES = [
+# Name and version of the GNU licences.
+GNU = {
+    "GPL-3.0": ("gnu general public license", "3"),
+    "GPL-2.0": ("gnu general public license", "2"),
+}
+for _licence, (_name, _version) in GNU.items():
+    _by = "as published by the free software foundation"
+    for _start in (f"{_name} {_by} either version {_version}", f"{_name} {_by} version {_version}"):
+        for _of in (" of the license", ""):
+            SENTENCES[f"{_start}{_of} or at your option any later version"] = f"{_licence}-or-later"
+            SENTENCES[f"{_start}{_of} or any later version"] = f"{_licence}-or-later"
+    SENTENCES[f"{_name} {_by} version {_version} of the license"] = f"{_licence}-only"
+    SENTENCES[f"{_name} version {_version} {_by}"] = f"{_licence}-only"
+    SENTENCES[f"version {_version} of the {_name} {_by}"] = f"{_licence}-only"
+
+# Names of licences. They count in a sentence of their own that says "licensed under" or the like.
+NAMES = {
+    "apache license version 2 0": "Apache-2.0",
+    "apache license version 2 0 the license": "Apache-2.0",
+    "mit license": "MIT",
+    **{f"{name} version {version}": f"{licence}-only" for licence, (name, version) in GNU.items()},
+    "cc by nc 4 0": "CC-BY-NC-4.0",
+    "cc by 4 0": "CC-BY-4.0",
+    "cc by sa 4 0": "CC-BY-SA-4.0",
+}
+_UNDER = r"(?:this \w+ is )?(?:released|licensed) under (?:the )?"
+_RESERVED = "all rights reserved"
+
+# SPDX name of the licence, and the sentences of its text, in order. Earlier rules take their sentences first.
+TEXTS = [
     ("MIT", ["mit-grant", "mit-condition"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("Apache-2.0", ["apache-notice", "apache-compliance", "apache-copy"]),
-    ("GPL-3.0-or-later", ["gpl3-later"]),
-    ("GPL-2.0-or-later", ["gpl2-later"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("MIT", ["mit-notice"]),
-    ("GPL-3.0-only", ["gpl3-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("LicenseRef-all-rights-reserved", ["reserved"]),
 ]
+# "All rights reserved" right before a licence text belongs to its copyright line.
+RULES = [(licence, [*before, *text]) for licence, text in TEXTS for before in (["reserved"], [])]
+RULES += [("Apache-2.0", ["apache-terms"])]
+RULES += [(f"{licence}-{which}", [f"{licence}-{which}"]) for licence in GNU for which in ("or-later", "only")]
+RULES += [(licence, [f"named-{licence}"]) for licence in dict.fromkeys(NAMES.values())]
+RULES += [("LicenseRef-all-rights-reserved", ["reserved"])]
+
+
+def _any_of(phrases: list[str]) -> str:
+    """Pattern of any of the phrases, the longest first."""
+    return "(?:" + "|".join(sorted(phrases, key=len, reverse=True)) + ")"
 
 
 def known_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    Sentences end at a line end, or at a full stop, colon, semicolon,
-    question or exclamation mark before a blank. A licence sentence that is
-    broken over several lines is joined first if its lines do not end so.
+    Licence names and "all rights reserved" must fill a sentence, or whole
+    lines of it. Sentences end at a line end, or at a full stop, colon,
+    semicolon, question or exclamation mark before a blank.
     """
-    plain = F.regexp_replace(F.lower(text), r"(?<![.:;!?])\r?\n(?=[a-z])", " ")
-    sentences = F.split(plain, r"(?<=[.:;!?])\s+|[\r\n]+")
-    words = F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, "[^a-z0-9]+", " ")))
-    found = F.filter(words, lambda s: s.isin(list(SENTENCES)))
-    names = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    return F.transform(found, lambda s: F.element_at(names, s))
+    ends = F.regexp_replace(F.lower(text), r"[.:;!?][\"')\]]*\s|\r", "\n")
+    words = F.trim(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "))
+    # Words that mark comments in some languages go as well.
+    words = F.regexp_replace(words, r"(?:^| ?\n)[ \n]*(?:(?:dnl|rem) )?", "\n")
+    alone = rf"(?<![^\n])(?:{_UNDER}{_any_of(list(NAMES))}|{_RESERVED})(?![^\n])"
+    first = _any_of(sorted({s.split()[0] for s in [*SENTENCES, _RESERVED]} | {"this", "released", "licensed"}))
+    pattern = rf"\b(?={first}\b)(?:{alone}|{_any_of(list(SENTENCES))}\b)".replace(" ", r"\s")
+    found = F.regexp_extract_all(words, F.lit(pattern), F.lit(0))
+    known = SENTENCES | {f"under {name}": f"named-{licence}" for name, licence in NAMES.items()} | {_RESERVED: "reserved"}
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.transform(found, lambda s: F.element_at(
+        names, F.regexp_replace(F.translate(s, "\n", " "), f"^{_UNDER}", "under ")))
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -85,17 +106,19 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     Names are in the order of the rules. Null texts and texts without a known
     licence have an empty array.
     """
-    left, name = free_name(docs, "left"), free_name(docs, "licenses")
-    rest = [F.col(f"`{c}`") for c in docs.columns]
-    start = F.concat(F.lit(","), F.array_join(F.coalesce(known_sentences(F.col(text)), F.array().cast("array<string>")), ",,"), F.lit(","))
-    docs = docs.select(*rest, F.struct(start.alias("ids"), F.array().cast("array<string>").alias("found")).alias(left))
-    for licence, sequence in RULES:
-        ids, wanted = F.col(left)["ids"], ",,".join(sequence)
-        hit = F.contains(ids, F.lit(f",{wanted},"))
-        taken = F.struct(F.replace(ids, F.lit(f",{wanted},"), F.lit("")).alias("ids"),
-                         F.array_union(F.col(left)["found"], F.array(F.lit(licence))).alias("found"))
-        docs = docs.select(*rest, F.when(hit, taken).otherwise(F.col(left)).alias(left))
-    return docs.select(*rest, F.col(left)["found"].alias(name))
+    name = free_name(docs, "licenses")
+    ids = F.array_join(F.transform(known_sentences(F.col(text)), lambda s: F.concat(F.lit(","), s, F.lit(","))), "")
+    rules = F.array(*[F.struct(F.lit(licence).alias("licence"), F.lit("".join(f",{s}," for s in sequence)).alias("ids"))
+                      for licence, sequence in RULES])
+    none = F.array().cast("array<string>")
+
+    def take(state: Column, rule: Column) -> Column:
+        taken = F.struct(F.replace(state["ids"], rule["ids"], F.lit("")).alias("ids"),
+                         F.array_union(state["found"], F.array(rule["licence"])).alias("found"))
+        return F.when(F.contains(state["ids"], rule["ids"]), taken).otherwise(state)
+
+    start = F.struct(F.coalesce(ids, F.lit("")).alias("ids"), none.alias("found"))
+    return docs.withColumn(name, F.aggregate(rules, start, take, lambda state: state["found"]))
 
 
 def document_licenses_job(spark: SparkSession, folder: str) -> DataFrame:

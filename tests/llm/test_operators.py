@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -197,6 +198,53 @@ def test_licenses(spark, odd):
     assert licenses.find_licenses(odd).count() == odd.count()
 
 
+# Published notices, shortened to the part that names the licence. Names and years are made up.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+       "the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, "
+       "this list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the "
+       "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+       "materials provided with the distribution.")
+GNU = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public "
+       "License as published by the Free Software Foundation{} version {} of the License{}.")
+LATER = ", or (at your option) any later version"
+NOTICES = [
+    ("MIT", 'Copyright (c) 2020 A. Nyone. All rights reserved.\n\nPermission is hereby granted, free of charge, to any '
+            'person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the '
+            'Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+            'distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is '
+            'furnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission '
+            'notice shall be included in all copies or substantial portions of the Software.'),
+    ("BSD-2-Clause", f"Copyright (c) 2020, A. Nyone\nAll rights reserved.\n\n{BSD}"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   'compliance with the License. You may obtain a copy of the License at'),
+    ("Apache-2.0", 'The authors license this file to You under the Apache License, Version 2.0 (the "License"); you may '
+                   'not use this file except in compliance with the License.'),
+    ("GPL-3.0-or-later", GNU.format(":", "General", ", either", 3, LATER)),
+    ("GPL-3.0-only", GNU.format(":", "General", ",", 3, "")),
+    ("GPL-2.0-or-later", GNU.format(";", "General", "; either", 2, LATER)),
+    ("GPL-2.0-only", GNU.format(";", "General", ";", 2, "")),
+    ("MIT", "This software is released under the MIT License."),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("LicenseRef-all-rights-reserved", "Copyright 2020 A. Nyone. All rights reserved."),
+]
+
+
+def test_every_licence_notice_however_it_is_set(spark):
+    assert {licence for licence, _ in NOTICES} == {licence for licence, _ in licenses.RULES}
+    rows = []
+    for licence, notice in NOTICES:
+        rows.append((licence, "as it is", notice))
+        for mark in ("", "    ", "# ", " * ", "// ", "dnl ", "> "):
+            lines = [mark + line for part in notice.split("\n") for line in textwrap.wrap(part, 60) or [""]]
+            rows.append((licence, mark, "\r\n".join(["Some text", *lines, "", "More text."])))
+    df = spark.createDataFrame(rows, "licence string, mark string, text string")
+    wrong = [(r.licence, r.mark, r.licenses) for r in licenses.find_licenses(df).collect() if r.licenses != [r.licence]]
+    assert wrong == []
+
+
 def test_revisits(spark):
     # Made-up captures: address, day, revisit, headers.
     rows = [(1, "HTTP://A.com:80", 1, False, {"ETag": "x", "Type": "html"}), (2, "http://a.com/#top", 9, True, {"etag": "W/x", "Date": "now"}),
