@@ -31,12 +31,42 @@ SENTENCES = {
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement": "bsd-advertising",
+    # Follows the name of the holder.
+    "be used to endorse or promote products derived from this software without specific prior written "
+    "permission": "bsd-names",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby "
+    "granted provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted the software is provided as is": "0bsd",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to "
+    "alter it and redistribute it freely subject to the following restrictions": "zlib",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license": "boost",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl",
+    "made available under the terms of the eclipse public license 2 0": "epl",
+    "made available under the terms of the eclipse public license v 2 0": "epl",
+    "made available under the terms of the eclipse public license v2 0": "epl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "has waived all copyright and related or neighboring rights to": "cc0",
+    "dedicated all copyright and related and neighboring rights to this software to the public domain "
+    "worldwide": "cc0",
+    "creative commons legal code cc0 1 0 universal": "cc0",
+    # This text, unlike those of the other GNU licences, does not end with the notice to put into programs.
+    "gnu lesser general public license version 3 29 june 2007": "LGPL-3.0-only",
 }
 
 # Name and version of the GNU licences.
 GNU = {
     "GPL-3.0": ("gnu general public license", "3"),
     "GPL-2.0": ("gnu general public license", "2"),
+    "LGPL-3.0": ("gnu lesser general public license", "3"),
+    "LGPL-2.1": ("gnu lesser general public license", "2 1"),
+    "LGPL-2.0": ("gnu library general public license", "2"),
+    "AGPL-3.0": ("gnu affero general public license", "3"),
 }
 for _licence, (_name, _version) in GNU.items():
     _by = "as published by the free software foundation"
@@ -57,14 +87,43 @@ NAMES = {
     "cc by nc 4 0": "CC-BY-NC-4.0",
     "cc by 4 0": "CC-BY-4.0",
     "cc by sa 4 0": "CC-BY-SA-4.0",
+    "cc by nd 4 0": "CC-BY-ND-4.0",
+    "cc by nc sa 4 0": "CC-BY-NC-SA-4.0",
+    "cc by nc nd 4 0": "CC-BY-NC-ND-4.0",
+    "creative commons attribution 4 0 international license": "CC-BY-4.0",
+    "creative commons attribution sharealike 4 0 international license": "CC-BY-SA-4.0",
+    "creative commons attribution noderivatives 4 0 international license": "CC-BY-ND-4.0",
+    "creative commons attribution noncommercial 4 0 international license": "CC-BY-NC-4.0",
+    "creative commons attribution noncommercial sharealike 4 0 international license": "CC-BY-NC-SA-4.0",
+    "creative commons attribution noncommercial noderivatives 4 0 international license": "CC-BY-NC-ND-4.0",
+    "bsd 2 clause license": "BSD-2-Clause",
+    "bsd 3 clause license": "BSD-3-Clause",
+    "isc license": "ISC",
+    "mozilla public license version 2 0": "MPL-2.0",
+    "mozilla public license 2 0": "MPL-2.0",
+    "eclipse public license 2 0": "EPL-2.0",
+    "boost software license version 1 0": "BSL-1.0",
+    "zlib license": "Zlib",
+    "unlicense": "Unlicense",
+    "cc0 1 0": "CC0-1.0",
 }
-_UNDER = r"(?:this \w+ is )?(?:released|licensed) under (?:the )?"
+_UNDER = r"(?:this \w+ is )?(?:released|licensed|distributed) under (?:the |an? )?"
 _RESERVED = "all rights reserved"
 
 # SPDX name of the licence, and the sentences of its text, in order. Earlier rules take their sentences first.
 TEXTS = [
     ("MIT", ["mit-grant", "mit-condition"]),
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("ISC", ["isc"]),
+    ("0BSD", ["0bsd"]),
+    ("Zlib", ["zlib"]),
+    ("BSL-1.0", ["boost"]),
+    ("MPL-2.0", ["mpl"]),
+    ("EPL-2.0", ["epl"]),
+    ("Unlicense", ["unlicense"]),
+    ("CC0-1.0", ["cc0"]),
 ]
 # "All rights reserved" right before a licence text belongs to its copyright line.
 RULES = [(licence, [*before, *text]) for licence, text in TEXTS for before in (["reserved"], [])]
@@ -89,9 +148,9 @@ def known_sentences(text: Column) -> Column:
     ends = F.regexp_replace(F.lower(text), r"[.:;!?][\"')\]]*\s|\r", "\n")
     words = F.trim(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "))
     # Words that mark comments in some languages go as well.
-    words = F.regexp_replace(words, r"(?:^| ?\n)[ \n]*(?:(?:dnl|rem) )?", "\n")
+    words = F.regexp_replace(words, r"(?:^| ?\n)[ \n]*(?:(?:dnl|rem)[ \n]+){0,9}", "\n")
     alone = rf"(?<![^\n])(?:{_UNDER}{_any_of(list(NAMES))}|{_RESERVED})(?![^\n])"
-    first = _any_of(sorted({s.split()[0] for s in [*SENTENCES, _RESERVED]} | {"this", "released", "licensed"}))
+    first = _any_of(sorted({s.split()[0] for s in [*SENTENCES, _RESERVED]} | {"this", "released", "licensed", "distributed"}))
     pattern = rf"\b(?={first}\b)(?:{alone}|{_any_of(list(SENTENCES))}\b)".replace(" ", r"\s")
     found = F.regexp_extract_all(words, F.lit(pattern), F.lit(0))
     known = SENTENCES | {f"under {name}": f"named-{licence}" for name, licence in NAMES.items()} | {_RESERVED: "reserved"}

@@ -204,6 +204,8 @@ BSD = ("Redistribution and use in source and binary forms, with or without modif
        "this list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the "
        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
        "materials provided with the distribution.")
+NAMES = ("the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+         "derived from this software without specific prior written permission.")
 GNU = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public "
        "License as published by the Free Software Foundation{} version {} of the License{}.")
 LATER = ", or (at your option) any later version"
@@ -219,6 +221,35 @@ NOTICES = [
                    'compliance with the License. You may obtain a copy of the License at'),
     ("Apache-2.0", 'The authors license this file to You under the Apache License, Version 2.0 (the "License"); you may '
                    'not use this file except in compliance with the License.'),
+    ("BSD-3-Clause", f"{BSD}\n\n3. Neither {NAMES}"),
+    ("BSD-4-Clause", f"{BSD}\n\n3. All advertising materials mentioning features or use of this software must display the "
+                     f"following acknowledgement: This product includes software by A. Nyone.\n\n4. Neither {NAMES}"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             'granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES.'),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+             "alter it and redistribute it freely, subject to the following restrictions:"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+                'and accompanying documentation covered by this license (the "Software") to use it.'),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "To the extent possible under law, A. Nyone has waived all copyright and related or neighboring rights to "
+                "This Work."),
+    ("LGPL-3.0-or-later", GNU.format(":", "Lesser General", ", either", 3, LATER)),
+    ("LGPL-3.0-only", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007"),
+    ("LGPL-2.1-or-later", GNU.format(";", "Lesser General", "; either", 2.1, LATER)),
+    ("LGPL-2.1-only", GNU.format(";", "Lesser General", ";", 2.1, "")),
+    ("LGPL-2.0-or-later", GNU.format(";", "Library General", "; either", 2, LATER)),
+    ("LGPL-2.0-only", GNU.format(";", "Library General", ";", 2, "")),
+    ("AGPL-3.0-or-later", GNU.format(":", "Affero General", ", either", 3, LATER)),
+    ("AGPL-3.0-only", GNU.format(":", "Affero General", ",", 3, "")),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under CC BY-NC-ND 4.0."),
     ("GPL-3.0-or-later", GNU.format(":", "General", ", either", 3, LATER)),
     ("GPL-3.0-only", GNU.format(":", "General", ",", 3, "")),
     ("GPL-2.0-or-later", GNU.format(";", "General", "; either", 2, LATER)),
