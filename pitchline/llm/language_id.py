@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.text import (
     blocks,
-    bounded_sample,
+    bounded_sample_of_each,
     code_points,
     free_name,
     held_out,
     ngram_hashes,
     read_corpus_table,
 )
+from pitchline.session import checkpointed
 
 UNKNOWN = "und"
 NGRAM = 4
@@ -69,14 +70,15 @@ def train_language_filters(rows: DataFrame, text: str = "text", lang: str = "lan
                            slots: int = 1 << 20, hashes: int = 2) -> LanguageFilters:
     """Learn the filters from rows with a language.
 
-    About ``max_documents`` rows are read (whole texts); their n-grams are
-    counted in Spark. An n-gram enters a language's filter if it makes up at
-    least ``min_share`` of the language's n-grams, so at most 1 / min_share
-    n-grams a language come to the driver. Rows without text or language are
-    left out; without any row the model knows no language.
+    About ``max_documents`` rows of every language are read (whole texts), so
+    a rare language keeps all of its rows; their n-grams are counted in Spark.
+    An n-gram enters a language's filter if it makes up at least ``min_share``
+    of the language's n-grams, so at most 1 / min_share n-grams a language
+    come to the driver. Rows without text or language are left out; without
+    any row the model knows no language.
     """
     rows = rows.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = bounded_sample(rows.where(F.col("text").isNotNull() & F.col("lang").isNotNull()), "key", max_documents)
+    rows = bounded_sample_of_each(rows.where(F.col("text").isNotNull() & F.col("lang").isNotNull()), "lang", "key", max_documents)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,12 +94,11 @@ def train_language_filters(rows: DataFrame, text: str = "text", lang: str = "lan
                         ["lang", "gram", "n"])
 
     counts = rows.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # A rolled-up total per language is at most one row a language.
-    counts = counts.groupBy("lang").agg(
-        F.sum("n").alias("total"), F.collect_list(F.when(F.col("n") >= 2, F.struct("gram", "n"))).alias("grams"))
-    common = counts.select("lang", "total",
-                           F.filter("grams", lambda g: g["n"] >= min_share * F.col("total"))["gram"].alias("g"))
+    counts = checkpointed(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    # One row a language.
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    common = (counts.join(F.broadcast(totals), "lang").where(F.col("n") >= min_share * F.col("total"))
+              .groupBy("lang", "total").agg(F.collect_list("gram").alias("g")))
     found = [(r["lang"], r["g"]) for r in sorted(common.collect(), key=lambda r: (-r["total"], r["lang"]))]
 
     model = LanguageFilters([name for name, _ in found],

@@ -36,6 +36,20 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 32)) < share)
 
 
+def bounded_sample_of_each(rows: DataFrame, group: str, key: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` of the rows of every group, or all of a group's rows if it has fewer.
+
+    Rows are chosen as by :func:`bounded_sample`, so a rare group stays whole however large the table is.
+    """
+    large = rows.groupBy(F.col(group).alias("of")).agg(F.count("*").alias("n")).where(F.col("n") > max_rows)
+    share = {r["of"]: int(max_rows / r["n"] * (1 << 32)) for r in large.collect()}
+    if not share:
+        return rows
+    shares = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 32))
+    return rows.where(place < F.coalesce(F.element_at(shares, F.col(group)), F.lit(1 << 32)))
+
+
 def labelled_sample(spark: SparkSession, folder: str, label: str, max_documents: int = 20_000) -> DataFrame:
     """About ``max_documents`` labelled documents with their ``label``, none of them held out.
 

@@ -58,6 +58,16 @@ def test_language(spark, odd, empty):
     assert language_id.identify_languages(empty, model).count() == 0
 
 
+def test_a_rare_language_is_known_however_many_documents_there_are(spark):
+    rows = [(i, "the house and the garden", "en") for i in range(3000)] + [(-1, "дом и сад у реки", "ru")]
+    train = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train_language_filters(train, max_documents=20)
+    assert model.languages == ["en", "ru"]
+    asked = spark.createDataFrame([(1, "сад и дом у реки"), (2, "the garden")], "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score > 0.2) for r in language_id.identify_languages(asked, model).collect()}
+    assert found == {1: ("ru", True), 2: ("en", True)}
+
+
 def test_trees_find_every_near_fingerprint(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 63, 400, np.int64).view(np.uint64)
