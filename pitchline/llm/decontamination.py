@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchline.llm.text import mix, read_corpus_table
+from pitchline.llm.text import free_name, mix, numbered, read_corpus_table
 from pitchline.session import checkpointed
 
 WINDOW = 10
@@ -197,8 +197,9 @@ def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without benchmark text; columns as given.
 
-    Rows with the same id, or without one, cannot be told apart: they all go if any of them holds benchmark text.
+    Every row is judged by its own text, also if its id is missing or repeated.
     """
-    found = find_benchmark_text(docs, read_corpus_table(spark, folder, "benchmark"))
-    hit = found.where(F.col("n_hit") > 0).select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    found = find_benchmark_text(rows, read_corpus_table(spark, folder, "benchmark"), key=row)
+    return rows.join(found.where(F.col("n_hit") > 0).select(row), row, "left_anti").select(docs.columns)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitchline.llm.text import bounded_sample, read_corpus_table
+from pitchline.llm.text import bounded_sample, free_name, numbered, read_corpus_table
 from pitchline.operators.graph import connected_components
 from pitchline.session import checkpointed
 
@@ -222,10 +222,12 @@ def near_copy_groups_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every near-copy group; columns as given.
 
-    Of repeated rows with that id one is kept. Rows without an id cannot be
-    told apart, so they all stay.
+    Of several rows with that id one is kept. A row without an id is kept only
+    if no row of its group has one. Unlike texts with the same id all stay.
     """
-    groups = group_near_copies(docs.select("doc_id", "text"))
-    first = groups.where(F.col("doc_id") == F.col("component")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(docs.columns)
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
+    groups = group_near_copies(rows.select(key.alias("key"), "text"), "key")
+    first = groups.where(F.col("key.row") == F.col("component.row")).select(F.col("key.row").alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)

@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.session import run_dir
+
 # Characters of text turned into arrays at a time; bounds a worker's memory.
 BLOCK_CHARS = 1 << 20
 
@@ -61,6 +63,13 @@ def labelled_sample(spark: SparkSession, folder: str, label: str, max_documents:
     return read_corpus_table(spark, folder, "documents").drop("label").join(F.broadcast(chosen), "doc_id")
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a number of their own in column ``name``, read back from the shared folder so that it stays."""
+    path = run_dir(rows.sparkSession, "numbered")
+    rows.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores until no column of ``df`` is called that."""
     taken = {c.lower() for c in df.columns}

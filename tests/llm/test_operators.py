@@ -183,6 +183,21 @@ def test_benchmark_overlap(spark, odd, empty):
     assert decontamination.find_benchmark_text(empty, bench).count() == 0
 
 
+def test_rows_are_kept_by_their_own_text(spark, tmp_path):
+    # Made-up texts; ids are missing or repeated.
+    leak, a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in ("leak", "apple", "bear", "cloud"))
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, leak), (None, a), (None, a), (1, b), (1, leak), (1, c), (2, c), (None, c)],
+                                 "doc_id long, text string")
+    clean = decontamination.keep_uncontaminated(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert sorted(clean.collect(), key=str) == sorted([r for r in docs.collect() if r.text != leak], key=str)
+    one_each = simhash.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert one_each.columns == docs.columns
+    kept = {(r.doc_id, r.text) for r in one_each.collect()}
+    assert kept == {(1, leak), (None, a), (1, b), (1, c)} and one_each.count() == 4
+
+
 def test_classifiers_learn_and_take_odd_rows(spark, odd):
     # Made-up labels: shouting texts are poor, texts with the word "blorkish" are toxic.
     rows = [(f"calm text number {i} about gardens", 30, 1, 0) for i in range(80)] + [(f"SHOUT!! {i} NOISE!! BLORKISH!!", 30, 0, 1) for i in range(80)]
