@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,25 +42,35 @@ def _byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def codec_parts(definition: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The encoding of the text of a ``tokenizer.json`` with a byte-level vocabulary, and the bytes in each token."""
+    d = json.loads(definition)
+    vocab, merges = d["model"]["vocab"], d["model"]["merges"]
+    merges = [m if isinstance(m, list) else m.split(" ") for m in merges]
+    made = [vocab[a + b] for a, b in merges]
+    pre = d["pre_tokenizer"]
+    if (d["normalizer"] or pre["type"] != "ByteLevel" or pre["add_prefix_space"] or not pre["use_regex"]
+            or made != sorted(made)):
+        raise ValueError("not a plain byte-level vocabulary with ids in merge order")
+    byte = _byte_of_char()
+    special = {t["content"]: t["id"] for t in d["added_tokens"]}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in special}
+    codec = tiktoken.Encoding("byte-pairs", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    bytes_of = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
+    for token, i in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
+        bytes_of[i] = len(token)
+    return codec, bytes_of
+
+
 class BytePairs:
-    """Encoder and decoder for the text of a ``tokenizer.json`` with a byte-level vocabulary."""
-
-    def __init__(self, definition: str):
-        d = json.loads(definition)
-        vocab, merges = d["model"]["vocab"], d["model"]["merges"]
-        merges = [m if isinstance(m, list) else m.split(" ") for m in merges]
-        made = [vocab[a + b] for a, b in merges]
-        pre = d["pre_tokenizer"]
-        if (d["normalizer"] or pre["type"] != "ByteLevel" or pre["add_prefix_space"] or not pre["use_regex"]
-                or made != sorted(made)):
-            raise ValueError("not a plain byte-level vocabulary with ids in merge order")
-        byte = _byte_of_char()
-        special = {t["content"]: t["id"] for t in d["added_tokens"]}
-        ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in special}
-        self.codec = tiktoken.Encoding("byte-pairs", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.bytes_of = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
-        for token, i in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
-            self.bytes_of[i] = len(token)
+    """Encoder and decoder of a byte-level vocabulary.
+
+    ``parts`` come from :func:`codec_parts`. Sent to the tasks as a broadcast
+    value, they are built once per Python worker, not once per task.
+    """
+
+    def __init__(self, parts: tuple[tiktoken.Encoding, np.ndarray]):
+        self.codec, self.bytes_of = parts
 
     def encode(self, text: str) -> np.ndarray:
         return self.codec.encode_to_numpy(text, allowed_special="all").astype(np.int32)
@@ -108,9 +119,7 @@ def _parts(batches: Iterator[pa.Array], rows: int = 64) -> Iterator[pa.Array]:
             yield batch.slice(at, rows)
 
 
-def _token_ids(text: Column, definition: str, spark: SparkSession) -> Column:
-    shared = spark.sparkContext.broadcast(definition)
-
+def _token_ids(text: Column, shared: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairs(shared.value)
@@ -124,7 +133,7 @@ def _token_ids(text: Column, definition: str, spark: SparkSession) -> Column:
 
 def decoded(ids: str | Column, definition: str, spark: SparkSession) -> Column:
     """The text of a column of token ids, special tokens included; null for null."""
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(codec_parts(definition))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -143,9 +152,9 @@ def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text
     tokens in a text become these tokens; no others are added. Null and empty
     texts have no tokens. Every row is kept, repeated ones too.
     """
-    spark = docs.sparkSession
+    shared = docs.sparkSession.sparkContext.broadcast(codec_parts(definition))
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    short = rows.where(F.length("text") <= segment_chars).select("key", _token_ids(F.col("text"), definition, spark).alias("ids"))
+    short = rows.where(F.length("text") <= segment_chars).select("key", _token_ids(F.col("text"), shared).alias("ids"))
 
     # Numbered in the shared folder, so that a repeated task sees the same numbers.
     long = checkpointed(rows.where(F.length("text") > segment_chars).withColumn("row", F.monotonically_increasing_id()))
@@ -154,8 +163,7 @@ def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text
     segments = long.select("row", "key", F.explode(F.transform(
         starts, lambda i: F.struct(i.alias("no"), F.substring(F.col("text"), i * size + 1, size).alias("text")))).alias("s"))
     segments = segments.select("row", "key", "s.*").repartition("row", "no")
-    encoded = segments.select("row", "key", "no", "text", _token_ids(F.col("text"), definition, spark).alias("ids"))
-    shared = spark.sparkContext.broadcast(definition)
+    encoded = segments.select("row", "key", "no", "text", _token_ids(F.col("text"), shared).alias("ids"))
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values("no")

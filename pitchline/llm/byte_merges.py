@@ -31,7 +31,7 @@ from pitchline.llm.text import read_corpus_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 2**31 - 1
 # Matches encoded together, the longest (in bytes) of those merged side by side, and how many bytes of them at a time.
-_AT_ONCE, _WIDE, _CELLS = 1 << 19, 1 << 10, 1 << 20
+_AT_ONCE, _WIDE, _CELLS = 1 << 20, 1 << 10, 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -114,14 +114,19 @@ class ByteMerges:
     def __init__(self, ranks: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray], newer: str = "", split: str = SPLIT):
         self.ranks, self.split = ranks, regex.compile(split)
         self.newer = re.compile(f"[{newer}]") if newer else None
+        self.first_newer = ord(newer[0]) if newer else 0
         self.pairs, self.joined = pairs
         self.no_part = max(ranks.values()) + 1
         self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
 
     def _matches(self, text: str) -> Iterator[str]:
-        if self.newer and not text.isascii() and self.newer.search(text):
-            plain = self.newer.sub("\N{SECTION SIGN}", text)
-            return (text[m.start():m.end()] for m in self.split.finditer(plain))
+        if self.newer and not text.isascii():
+            codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            if codes.max() >= self.first_newer and self.newer.search(text):
+                plain = self.newer.sub("\N{SECTION SIGN}", text)
+                return (text[m.start():m.end()] for m in self.split.finditer(plain))
+        if len(text) <= _AT_ONCE:
+            return iter(self.split.findall(text))
         return (m[0] for m in self.split.finditer(text))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -208,14 +213,14 @@ class ByteMerges:
             after[base + left], before[base + end] = end, left
             for i in (right, left, before[base + left]):
                 k = i + width
-                tree[root + k] = self._rank(part[base + i], part[base + after[base + i]])
+                tree[root + k] = _NONE if i is right else self._rank(part[base + i], part[base + after[base + i]])
                 while k[0] > 1:
                     k >>= 1
                     tree[root + k] = np.minimum(tree[root + 2 * k], tree[root + 2 * k + 1])
         kept = part.reshape(n, wide) != self.no_part
         return part.reshape(n, wide)[kept], kept.sum(axis=1)
 
-def _rows(batches: Iterator[pa.Array], rows: int = 1024) -> Iterator[pa.Array]:
+def _rows(batches: Iterator[pa.Array], rows: int = 4096) -> Iterator[pa.Array]:
     """The same rows in smaller batches, so that few texts and tokens are held at a time."""
     for batch in batches:
         for at in range(0, len(batch), rows):

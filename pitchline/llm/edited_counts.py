@@ -4,7 +4,9 @@ A document's text is cut where every tokenizer of this kind splits it anyway:
 before a single blank between two other characters. The pieces' lengths and
 token counts are the leaves of a segment tree that holds sums. An edit finds its
 pieces by descending through the sums, encodes only them, with a neighbour as
-context where the edit has changed a cut, and updates the sums above.
+context where the edit has changed a cut, and updates the sums above. Pieces
+that have grown are cut again, into free leaves beside them; when there are
+none, the leaves move to a larger tree, without encoding anything.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.llm.bpe import BytePairs
+from pitchline.llm.bpe import BytePairs, codec_parts
 from pitchline.llm.text import free_name
 
 LEAF_CHARS = 1024
@@ -39,18 +41,23 @@ class CountTree:
 
     @classmethod
     def of(cls, text: str, codec: BytePairs) -> CountTree:
-        cuts = [0]
-        while len(text) - cuts[-1] > LEAF_CHARS and (found := _CUT.search(text, cuts[-1] + LEAF_CHARS)):
-            cuts.append(found.start())
-        cuts.append(len(text))
-        size = 1 << (len(cuts) - 2).bit_length()
-        tree = cls(np.zeros(2 * size, np.int32), np.zeros(2 * size, np.int32))
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            tree.chars[size + k], tree.tokens[size + k] = b - a, len(codec.encode(text[a:b]))
-        for k in range(size - 1, 0, -1):
-            tree._add_up(k)
+        tree = cls(np.zeros(2, np.int32), np.zeros(2, np.int32))
+        tree._spread(*_pieces(text, codec))
         return tree
 
+    def _spread(self, chars: list[int], tokens: list[int]) -> None:
+        """Make these the leaves of a new tree, with a free leaf or more after each but a single one."""
+        n = len(chars)
+        size = 1 if n == 1 else 1 << (2 * n - 1).bit_length()
+        at = size + np.arange(n) * size // n
+        self.chars, self.tokens = np.zeros(2 * size, np.int32), np.zeros(2 * size, np.int32)
+        self.chars[at], self.tokens[at] = chars, tokens
+        while size > 1:
+            half = size // 2
+            for sums in (self.chars, self.tokens):
+                sums[half:size] = sums[size:2 * size].reshape(-1, 2).sum(axis=1)
+            size = half
+
     def _add_up(self, k: int) -> None:
         self.chars[k] = self.chars[2 * k] + self.chars[2 * k + 1]
         self.tokens[k] = self.tokens[2 * k] + self.tokens[2 * k + 1]
@@ -81,8 +88,17 @@ class CountTree:
         while not _is_cut(text, end + grown):
             last, last_start = self._leaf(end)
             end = last_start + int(self.chars[last])
+        size = len(self.chars) // 2
+        while last + 1 < 2 * size and not self.chars[last + 1]:
+            last += 1
+        chars, tokens = _pieces(text[start:end + grown], codec)
+        if len(chars) > last + 1 - first:
+            before, after = (k[self.chars[k] > 0] for k in (np.arange(size, first), np.arange(last + 1, 2 * size)))
+            self._spread(*([*own[before].tolist(), *new, *own[after].tolist()]
+                           for own, new in ((self.chars, chars), (self.tokens, tokens))))
+            return text, end + grown - start
         self.chars[first:last + 1] = self.tokens[first:last + 1] = 0
-        self.chars[first], self.tokens[first] = end + grown - start, len(codec.encode(text[start:end + grown]))
+        self.chars[first:first + len(chars)], self.tokens[first:first + len(chars)] = chars, tokens
         while first > 1:
             first, last = first // 2, last // 2
             for k in range(first, last + 1):
@@ -90,9 +106,18 @@ class CountTree:
         return text, end + grown - start
 
 
+def _pieces(text: str, codec: BytePairs) -> tuple[list[int], list[int]]:
+    """Characters and tokens of the pieces that a text is cut into."""
+    cuts = [0]
+    while len(text) - cuts[-1] > LEAF_CHARS and (found := _CUT.search(text, cuts[-1] + LEAF_CHARS)):
+        cuts.append(found.start())
+    cuts.append(len(text))
+    return [b - a for a, b in zip(cuts, cuts[1:])], [len(codec.encode(text[a:b])) for a, b in zip(cuts, cuts[1:])]
+
+
 def count_trees(text: Column, definition: str, spark: SparkSession) -> Column:
     """The count tree of a text column; a null text counts as empty."""
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast(codec_parts(definition))
 
     @F.arrow_udf(TREE)
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -119,7 +144,7 @@ def count_after_edits(docs: DataFrame, definition: str, text: str = "text", tree
     edited text, n_encoded (characters encoded for that) and the new
     ``tree``. Null edits, and null fields of an edit, change nothing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(codec_parts(definition))
 
     @F.arrow_udf(f"struct<n_tokens:bigint,n_encoded:bigint,tree:{TREE}>")
     def apply(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -78,18 +78,14 @@ for _licence, (_name, _version) in GNU.items():
     SENTENCES[f"{_name} version {_version} {_by}"] = f"{_licence}-only"
     SENTENCES[f"version {_version} of the {_name} {_by}"] = f"{_licence}-only"
 
-# Names of licences. They count in a sentence of their own that says "licensed under" or the like.
+# Names of licences. They count after "licensed under" or the like, in a field "License:" and as SPDX identifiers.
 NAMES = {
     "apache license version 2 0": "Apache-2.0",
-    "apache license version 2 0 the license": "Apache-2.0",
+    "apache license 2 0": "Apache-2.0",
+    "apache license v2 0": "Apache-2.0",
+    "apache software license version 2 0": "Apache-2.0",
     "mit license": "MIT",
-    **{f"{name} version {version}": f"{licence}-only" for licence, (name, version) in GNU.items()},
-    "cc by nc 4 0": "CC-BY-NC-4.0",
-    "cc by 4 0": "CC-BY-4.0",
-    "cc by sa 4 0": "CC-BY-SA-4.0",
-    "cc by nd 4 0": "CC-BY-ND-4.0",
-    "cc by nc sa 4 0": "CC-BY-NC-SA-4.0",
-    "cc by nc nd 4 0": "CC-BY-NC-ND-4.0",
+    "mit": "MIT",
     "creative commons attribution 4 0 international license": "CC-BY-4.0",
     "creative commons attribution sharealike 4 0 international license": "CC-BY-SA-4.0",
     "creative commons attribution noderivatives 4 0 international license": "CC-BY-ND-4.0",
@@ -101,13 +97,21 @@ NAMES = {
     "isc license": "ISC",
     "mozilla public license version 2 0": "MPL-2.0",
     "mozilla public license 2 0": "MPL-2.0",
+    "mozilla public license v 2 0": "MPL-2.0",
     "eclipse public license 2 0": "EPL-2.0",
     "boost software license version 1 0": "BSL-1.0",
+    "boost software license 1 0": "BSL-1.0",
     "zlib license": "Zlib",
-    "unlicense": "Unlicense",
-    "cc0 1 0": "CC0-1.0",
 }
-_UNDER = r"(?:this \w+ is )?(?:released|licensed|distributed) under (?:the |an? )?"
+for _licence, (_name, _version) in GNU.items():
+    _short = _licence.split("-")[0].lower()
+    for _said in (f"{_name} version {_version}", f"{_name} v{_version}", f"{_short}v{_version}", f"{_short} v{_version}",
+                  f"gnu {_short} v{_version}", f"gnu {_short}v{_version}", f"gnu {_short} version {_version}",
+                  _licence.lower().replace("-", " ").replace(".", " ")):
+        NAMES[_said] = f"{_licence}-only"
+        for _later in ("or later", "or any later version", "or at your option any later version"):
+            NAMES[f"{_said} {_later}"] = f"{_licence}-or-later"
+_ALONE = {"mit", "isc", "zlib", "unlicense", "0bsd"}
 _RESERVED = "all rights reserved"
 
 # SPDX name of the licence, and the sentences of its text, in order. Earlier rules take their sentences first.
@@ -129,6 +133,9 @@ TEXTS = [
 RULES = [(licence, [*before, *text]) for licence, text in TEXTS for before in (["reserved"], [])]
 RULES += [("Apache-2.0", ["apache-terms"])]
 RULES += [(f"{licence}-{which}", [f"{licence}-{which}"]) for licence in GNU for which in ("or-later", "only")]
+# Their SPDX names are names as well.
+for _licence in dict.fromkeys([licence for licence, _ in RULES] + list(NAMES.values())):
+    NAMES[_licence.lower().replace("-", " ").replace(".", " ")] = _licence
 RULES += [(licence, [f"named-{licence}"]) for licence in dict.fromkeys(NAMES.values())]
 RULES += [("LicenseRef-all-rights-reserved", ["reserved"])]
 
@@ -138,25 +145,49 @@ def _any_of(phrases: list[str]) -> str:
     return "(?:" + "|".join(sorted(phrases, key=len, reverse=True)) + ")"
 
 
+def _name() -> str:
+    """Pattern of a licence name. Names that are words of their own too must end the sentence or lead on to more names."""
+    plain = _any_of([n for n in NAMES if n not in _ALONE])
+    return rf"(?:{plain}\b|{_any_of(list(_ALONE))}(?= (?:or|and|see|licen[sc]e)\b|\n|$))"
+
+
+def _notice() -> str:
+    """Pattern of a phrase that puts something under one or several licences."""
+    names = rf"(?:the |an? )?{_name()}(?:(?: licen[sc]e)? (?:or|and|and or) (?:the |an? )?{_name()}){{0,9}}"
+    verb = r"(?:released|licensed|distributed|published|available|offered|provided)"
+    denied = r"(?<!\b(?:not|never|nor|t) (?:\w{1,12} )?)"
+    under = rf"{denied}{verb} under (?:(?:either|both|any) (?:of )?)?(?:the terms (?:and conditions )?of )?(?:(?:either|both) (?:of )?)?{names}"
+    field = rf"(?<![^\n])licen[sc]e {names}(?: licen[sc]e)?(?![^\n])"
+    return rf"(?:{under}|spdx license identifier {names}|{field})"
+
+
 def known_sentences(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a text, in order.
+    """Identifiers of the known licence sentences and named licences of a text, in order.
 
-    Licence names and "all rights reserved" must fill a sentence, or whole
-    lines of it. Sentences end at a line end, or at a full stop, colon,
-    semicolon, question or exclamation mark before a blank.
+    "All rights reserved" must fill a sentence, or whole lines of it. Sentences
+    end at a line end, or at a full stop, colon, semicolon, question or
+    exclamation mark before a blank. A licence that something is said not to
+    be under does not count.
     """
     ends = F.regexp_replace(F.lower(text), r"[.:;!?][\"')\]]*\s|\r", "\n")
     words = F.trim(F.regexp_replace(ends, r"[^a-z0-9\n]+", " "))
     # Words that mark comments in some languages go as well.
     words = F.regexp_replace(words, r"(?:^| ?\n)[ \n]*(?:(?:dnl|rem)[ \n]+){0,9}", "\n")
-    alone = rf"(?<![^\n])(?:{_UNDER}{_any_of(list(NAMES))}|{_RESERVED})(?![^\n])"
-    first = _any_of(sorted({s.split()[0] for s in [*SENTENCES, _RESERVED]} | {"this", "released", "licensed", "distributed"}))
-    pattern = rf"\b(?={first}\b)(?:{alone}|{_any_of(list(SENTENCES))}\b)".replace(" ", r"\s")
+    reserved = rf"(?<![^\n]){_RESERVED}(?![^\n])"
+    verbs = {"released", "licensed", "distributed", "published", "available", "offered", "provided", "spdx", "license", "licence"}
+    first = _any_of(sorted({s.split()[0] for s in [*SENTENCES, _RESERVED]} | verbs))
+    pattern = rf"\b(?={first}\b)(?:{_notice()}|{reserved}|{_any_of(list(SENTENCES))}\b)".replace(" ", r"\s")
     found = F.regexp_extract_all(words, F.lit(pattern), F.lit(0))
-    known = SENTENCES | {f"under {name}": f"named-{licence}" for name, licence in NAMES.items()} | {_RESERVED: "reserved"}
-    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-    return F.transform(found, lambda s: F.element_at(
-        names, F.regexp_replace(F.translate(s, "\n", " "), f"^{_UNDER}", "under ")))
+    fixed, named = (F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+                    for known in (SENTENCES | {_RESERVED: "reserved"}, {n: f"named-{licence}" for n, licence in NAMES.items()}))
+
+    def identified(phrase: Column) -> Column:
+        phrase = F.translate(phrase, "\n", " ")
+        names = F.regexp_extract_all(phrase, F.lit(rf"\b{_name()}"), F.lit(0))
+        known = F.element_at(fixed, phrase)
+        return F.when(known.isNotNull(), F.array(known)).otherwise(F.transform(names, lambda n: F.element_at(named, n)))
+
+    return F.flatten(F.transform(found, identified))
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -24,11 +24,22 @@ def canonical_url(url: Column) -> Column:
     return F.concat(host, F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest)))
 
 
+def _one_of_each(headers: Column) -> Column:
+    """Headers by lower-case name. The values of a repeated header are joined by commas, in the order of their names as given."""
+    entries = F.array_sort(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))))
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+    values = lambda name: F.transform(F.filter(entries, lambda e: (F.lower(e["key"]) == name) & e["value"].isNotNull()),
+                                      lambda e: e["value"])
+    return F.map_from_arrays(names, F.transform(names, lambda name: F.when(
+        F.size(values(name)) > 0, F.array_join(F.array_distinct(values(name)), ", "))))
+
+
 def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFrame:
     """The response behind every revisit: (capture_id, response_id, outcome, headers).
 
     ``captures`` has capture_id, url, captured_at (timestamp), revisit
-    (boolean) and headers (map, names in any case). ``outcome`` is
+    (boolean) and headers (map, names in any case). Different values of a
+    header that is named more than once are joined by commas. ``outcome`` is
     "resolved"; "changed" if the latest earlier response has another ETag, or,
     where either has none, another Last-Modified; or "missing" without an
     earlier response. Only resolved revisits have a response_id and headers.
@@ -41,10 +52,8 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     gather in one task. Bodies are not read.
     """
     at = F.unix_micros("captured_at")
-    names = F.map_from_entries(F.array_distinct(F.transform(
-        F.map_entries(F.coalesce("headers", F.create_map().cast("map<string,string>"))),
-        lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
-    c = captures.select("capture_id", canonical_url(F.col("url")).alias("url"), at.alias("at"), "revisit", names.alias("headers"))
+    c = captures.select("capture_id", canonical_url(F.col("url")).alias("url"), at.alias("at"), "revisit",
+                        _one_of_each(F.col("headers")).alias("headers"))
     c = c.withColumn("slice", F.floor(F.col("at") / (slice_seconds * 1_000_000)))
     usable = c.where(F.col("url").isNotNull() & F.col("at").isNotNull())
     response = F.when(~F.col("revisit"), F.struct("at", "capture_id", F.map_entries("headers").alias("headers")))

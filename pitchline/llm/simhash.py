@@ -159,12 +159,13 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, bands: int = 3
     """Links (a, b) that connect all fingerprints within ``max_bits`` bits of each other.
 
     ``fingerprints`` has one column ``fp`` of distinct values. The trees are
-    built on the driver from about ``sample_rows`` of them; every fingerprint
-    is then placed and searched.
+    built on the driver from a sample of them: ``sample_rows``, or eight for
+    every shard of ``shard_rows`` if that is more, so shards stay as small in
+    a large table. Every fingerprint is then placed and searched.
     """
     spark, n = fingerprints.sparkSession, fingerprints.count()
-    sample = np.array([r[0] for r in bounded_sample(fingerprints, "fp", sample_rows).collect()], np.int64)
-    sample = sample.view(np.uint64)
+    chosen = bounded_sample(fingerprints.select("fp"), "fp", max(sample_rows, 8 * n // shard_rows))
+    sample = chosen.toArrow().column(0).to_numpy().view(np.uint64)
     leaf = max(4, shard_rows * len(sample) // max(1, n))
     masks = [sum(1 << bit for bit in range(k, 64, bands)) for k in range(bands)]
     forest = [[None if x is None else (x.point, x.radius, x.inside, x.outside) for x in build_tree(sample, mask, leaf)]

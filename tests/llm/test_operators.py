@@ -113,7 +113,7 @@ def test_tokens_equal_the_library(spark, odd, empty, definition):
 
 
 def test_joined_and_edited_tokens(definition, monkeypatch):
-    codec, rng = bpe.BytePairs(definition), random.Random(2)
+    codec, rng = bpe.BytePairs(bpe.codec_parts(definition)), random.Random(2)
     monkeypatch.setattr(edited_counts, "LEAF_CHARS", 40)
     parts = ["a", "the", " ", "  ", "\n", "'s", "'ll", "!!", "é", "日本", "😀", "12", " word", "ing", "<|endoftext|>", "<|endof"]
     for _ in range(500):
