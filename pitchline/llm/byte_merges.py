@@ -15,7 +15,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ from pitchline.llm.text import read_corpus_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 2**31 - 1
 # Matches encoded together, the longest (in bytes) of those merged side by side, and how many bytes of them at a time.
-_AT_ONCE, _WIDE, _CELLS = 1 << 20, 1 << 10, 1 << 20
+_AT_ONCE, _WIDE, _CELLS = 1 << 18, 1 << 10, 1 << 19
+# Characters of distinct matches whose ids are remembered before they are forgotten.
+_REMEMBERED = 3 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -118,6 +120,12 @@ class ByteMerges:
         self.pairs, self.joined = pairs
         self.no_part = max(ranks.values()) + 1
         self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no match remembered: neither its number nor, by that, its ids."""
+        self.number, self.held = {}, 0
+        self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _matches(self, text: str) -> Iterator[str]:
         if self.newer and not text.isascii():
@@ -145,17 +153,23 @@ class ByteMerges:
         return [np.concatenate(ids) for ids in out]
 
     def _encode(self, matches: list[str], owners: list[tuple[list, int]]) -> None:
-        """Encode every distinct match once, and add the ids to their texts."""
-        found = pa.array(matches, pa.string()).dictionary_encode()
-        ids, starts, sizes = self._merge_all(found.dictionary.cast(pa.binary()))
-        which = found.indices.to_numpy()
-        size = sizes[which]
+        """Encode every match that is not remembered, and add the ids to their texts."""
+        if new := list(dict.fromkeys(filterfalse(self.number.__contains__, matches))):
+            ids, starts, sizes = self._merge_all(pa.array(new, pa.string()).cast(pa.binary()))
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            self.starts = np.concatenate([self.starts, starts + len(self.ids)])
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+            self.held += sum(map(len, new))
+        which = np.fromiter(map(self.number.__getitem__, matches), np.int64, len(matches))
+        size = self.sizes[which]
         ends = np.cumsum(size)
-        flat, start, match = ids[np.arange(ends[-1]) + np.repeat(starts[which] - ends + size, size)], 0, 0
+        flat, start, match = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[which] - ends + size, size)], 0, 0
         for to, n in owners:
             match += n
             to.append(flat[start:ends[match - 1]])
             start = ends[match - 1]
+        if self.held > _REMEMBERED:
+            self._forget()
 
     def _merge_all(self, parts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all parts one after the other, and where those of each part start and how many they are."""
@@ -220,7 +234,8 @@ class ByteMerges:
         kept = part.reshape(n, wide) != self.no_part
         return part.reshape(n, wide)[kept], kept.sum(axis=1)
 
-def _rows(batches: Iterator[pa.Array], rows: int = 4096) -> Iterator[pa.Array]:
+
+def _rows(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
     """The same rows in smaller batches, so that few texts and tokens are held at a time."""
     for batch in batches:
         for at in range(0, len(batch), rows):
@@ -246,12 +261,11 @@ def decoded(ids: str | Column, ranks: dict[bytes, int], spark: SparkSession) ->
     """The bytes that a column of token ids stands for; null for null. Unknown ids fail."""
     shared = spark.sparkContext.broadcast({i: token for token, i in ranks.items()})
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(T.BinaryType())
+    def decode(ids: pa.Array) -> pa.Array:
         token = shared.value.__getitem__
-        for rows in _rows(batches):
-            yield pa.array([None if x.values is None else b"".join(map(token, x.values.to_pylist())) for x in rows],
-                           pa.binary())
+        return pa.array([None if x.values is None else b"".join(map(token, x.values.to_numpy().tolist())) for x in ids],
+                        pa.binary())
 
     return decode(ids)
 
