@@ -119,14 +119,20 @@ def _parts(batches: Iterator[pa.Array], rows: int = 64) -> Iterator[pa.Array]:
             yield batch.slice(at, rows)
 
 
-def _token_ids(text: Column, shared: Broadcast) -> Column:
-    @F.arrow_udf("array<int>")
+def _encoded(text: Column, shared: Broadcast, decode: bool) -> Column:
+    """A struct of the token ids of a text, and of what they decode to, if asked for.
+
+    One Python worker does both, so that a task needs the memory of one.
+    """
+    @F.arrow_udf("ids array<int>, text string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairs(shared.value)
         for texts in _parts(batches):
             ids = [codec.encode(t or "") for t in texts.to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            again = pa.array([codec.decode(i) if decode else None for i in ids], pa.string())
+            yield pa.StructArray.from_arrays([tokens, again], ["ids", "text"])
 
     return encode(text)
 
@@ -145,8 +151,8 @@ def decoded(ids: str | Column, definition: str, spark: SparkSession) -> Column:
 
 
 def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text",
-                     segment_chars: int = SEGMENT_CHARS) -> DataFrame:
-    """Token ids of every row's whole text: (key, ids).
+                     segment_chars: int = SEGMENT_CHARS, decode: bool = False) -> DataFrame:
+    """Token ids of every row's whole text: (key, ids), and with ``decode`` the text that they decode to.
 
     ``definition`` is the text of a ``tokenizer.json``. Strings of special
     tokens in a text become these tokens; no others are added. Null and empty
@@ -154,7 +160,7 @@ def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec_parts(definition))
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    short = rows.where(F.length("text") <= segment_chars).select("key", _token_ids(F.col("text"), shared).alias("ids"))
+    short = rows.where(F.length("text") <= segment_chars).select("key", _encoded(F.col("text"), shared, decode).alias("of"))
 
     # Numbered in the shared folder, so that a repeated task sees the same numbers.
     long = checkpointed(rows.where(F.length("text") > segment_chars).withColumn("row", F.monotonically_increasing_id()))
@@ -163,16 +169,18 @@ def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text
     segments = long.select("row", "key", F.explode(F.transform(
         starts, lambda i: F.struct(i.alias("no"), F.substring(F.col("text"), i * size + 1, size).alias("text")))).alias("s"))
     segments = segments.select("row", "key", "s.*").repartition("row", "no")
-    encoded = segments.select("row", "key", "no", "text", _token_ids(F.col("text"), shared).alias("ids"))
+    encoded = segments.select("row", "key", "no", "text", _encoded(F.col("text"), shared, False)["ids"].alias("ids"))
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values("no")
-        ids = BytePairs(shared.value).join_all([(t.encode(), i) for t, i in zip(parts["text"], parts["ids"])])
-        return pd.DataFrame({"key": parts["key"].iloc[:1].to_list(), "ids": [ids]})
+        codec = BytePairs(shared.value)
+        ids = codec.join_all([(t.encode(), i) for t, i in zip(parts["text"], parts["ids"])])
+        return pd.DataFrame({"key": parts["key"].iloc[:1].to_list(), "ids": [ids], "text": [codec.decode(ids) if decode else None]})
 
     kind = rows.schema["key"].dataType.simpleString()
-    joined = encoded.groupBy("row").applyInPandas(join, f"key {kind}, ids array<int>")
-    return short.unionByName(joined).withColumnRenamed("key", key)
+    joined = encoded.groupBy("row").applyInPandas(join, f"key {kind}, ids array<int>, text string")
+    every = short.select("key", "of.ids", "of.text").unionByName(joined)
+    return every.select(F.col("key").alias(key), "ids", *["text"] * decode)
 
 
 def default_definition() -> str:
@@ -183,15 +191,13 @@ def default_definition() -> str:
 def document_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens and of the text decoded from them:
     doc_id, n_tokens, ids_sha256, decoded_sha256."""
-    definition = default_definition()
-    ids = encode_documents(read_corpus_table(spark, folder, "documents"), definition)
+    ids = encode_documents(read_corpus_table(spark, folder, "documents"), default_definition(), decode=True)
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(decoded("ids", definition, spark), 256).alias("decoded_sha256"))
+                      F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training input of the documents: doc_id, ids, n_tokens, and the text that the ids decode to."""
-    definition = default_definition()
-    ids = encode_documents(docs, definition)
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"), decoded("ids", definition, spark).alias("text"))
+    ids = encode_documents(docs, default_definition(), decode=True)
+    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "text")

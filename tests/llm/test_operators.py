@@ -105,7 +105,9 @@ def test_near_copy_groups(odd, empty):
 def test_tokens_equal_the_library(spark, odd, empty, definition):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for size in (bpe.SEGMENT_CHARS, 50):
-        got = bpe.encode_documents(odd, definition, segment_chars=size).withColumn("back", bpe.decoded("ids", definition, spark))
+        got = bpe.encode_documents(odd, definition, segment_chars=size, decode=True)
+        got = got.withColumn("back", bpe.decoded("ids", definition, spark))
+        assert got.where("not text <=> back").count() == 0
         rows = sorted(((r.doc_id, list(r.ids), r.back) for r in got.collect() if r.doc_id is not None))
         want = [(i, library.encode(t or "", add_special_tokens=False).ids, t or "") for i, t in enumerate(ODD)]
         assert rows == sorted([*want, want[4]])
