@@ -184,10 +184,10 @@ def check_type(raw_line: DataFrame) -> DataFrame:
     """
     cells = raw_line.select(F.col("feed").alias("table"), F.inline("fields").alias("column_name", "value"))
     text, column = F.trim("value"), F.col("column_name")
-    date = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    date = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
     good = F.when(column.isin(CHECKED_TYPES["date"]), date)
     for kind in ("smallint", "bigint"):
-        good = good.when(column.isin(CHECKED_TYPES[kind]), text.rlike("^[+-]?[0-9]+$") & text.try_cast(kind).isNotNull())
+        good = good.when(column.isin(CHECKED_TYPES[kind]), text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast(kind).isNotNull())
     return (cells.where(F.col("value").isNotNull() & ~F.coalesce(good, F.lit(True)))
             .groupBy("table", "column_name", "value").agg(F.count("*").alias("n_rows")))
 

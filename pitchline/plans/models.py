@@ -21,7 +21,8 @@ from pitchline.plans.players import DEFAULT_AS_OF, age_at, distinct_players, pla
 from pitchline.session import run_dir, shared_dir
 from pitchline.sources.tables import Tables
 
-DEFAULT_CUTOFF = dt.date(2021, 7, 1)
+# Share of the matches that are played before the default cutoff.
+TRAINING_SHARE = 0.8
 FORM = ["n", "ppg", "gd", "gf", "recent"]
 
 
@@ -69,16 +70,30 @@ def train_outcome_model(features: DataFrame) -> PipelineModel:
     return pipe.fit(features)
 
 
-def match_outcome_model(match_result: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF,
+def default_cutoff(matches: DataFrame) -> dt.date:
+    """The first match day before which at least ``TRAINING_SHARE`` of the matches were played.
+
+    If there is none, because most matches share the last day, it is that day.
+    """
+    # One row per day, so one task is enough.
+    days = matches.groupBy("match_date").agg(F.count("*").alias("n"))
+    total, before = F.sum("n").over(Window.partitionBy()), F.sum("n").over(Window.orderBy("match_date")) - F.col("n")
+    enough = days.select("match_date", (before >= TRAINING_SHARE * total).alias("enough"))
+    first = enough.agg(F.coalesce(F.min(F.when(F.col("enough"), F.col("match_date"))), F.max("match_date"))).first()
+    return first[0]
+
+
+def match_outcome_model(match_result: DataFrame, cutoff: dt.date | None = None,
                         model_dir: str | None = None) -> DataFrame:
     """Probabilities of home win, draw and away win for every match on or after ``cutoff``.
 
-    The model is trained only on matches before ``cutoff``; each scored
+    By default the last fifth of the matches is scored. The model is trained only on matches before ``cutoff``; each scored
     match's features use only results from earlier days. The fitted model
     is saved with its cutoff under ``model_dir``.
     """
     shared_dir(match_result.sparkSession)
     feats = match_features(match_result).checkpoint(eager=True)
+    cutoff = cutoff or default_cutoff(feats)
     train = feats.where(F.col("match_date") < F.lit(cutoff))
     model = train_outcome_model(train)
     spark = match_result.sparkSession
@@ -130,7 +145,7 @@ def player_value_model(player: DataFrame, player_stat: DataFrame,
 
 
 def match_outcome_model_job(spark: SparkSession, base_dir: str,
-                            cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame:
+                            cutoff: dt.date | None = None) -> DataFrame:
     return match_outcome_model(Tables(spark, base_dir).match_result, cutoff)
 
 

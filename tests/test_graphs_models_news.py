@@ -173,11 +173,13 @@ def test_near_duplicates_brute_force(spark):
 
 
 def test_outcome_model_beats_base_rates(spark, sf_mid):
-    cutoff = dt.date(2014, 7, 1)
     t = Tables(spark, sf_mid)
-    pred = Mo.match_outcome_model(t.match_result, cutoff).collect()
+    pred = Mo.match_outcome_model(t.match_result).collect()
     labels = {(r.match_date, r.home_team): int(r.label)
               for r in Mo.match_features(t.match_result).select("match_date", "home_team", "label").collect()}
+    days = sorted(k[0] for k in labels)
+    cutoff = min(d for d in set(days) if sum(x < d for x in days) >= 0.8 * len(days))
+    assert len(pred) == sum(d >= cutoff for d in days)
     train = [v for k, v in labels.items() if k[0] < cutoff]
     base = [train.count(i) / len(train) for i in range(3)]
     assert pred and all(k >= cutoff for k, _ in [(r.match_date, 0) for r in pred])

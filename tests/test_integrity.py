@@ -67,12 +67,12 @@ def test_check_type_finds_bad_text(spark):
     # Made-up feed lines for the test.
     values = [("match_date", "2021-02-30"), ("match_date", " 2021-03-01 "), ("match_date", "2021"), ("home_score", "70000"),
               ("home_score", "+2"), ("home_score", "007"), ("away_score", "3.0"), ("division", ""), ("division", None),
-              ("home_team", "one"), ("article_id", "70000")]
+              ("home_team", "one"), ("article_id", "70000"), ("away_score", "12\n")]
     raw = spark.createDataFrame([(i, "match_result", [v]) for i, v in enumerate(values + values[:1])],
                                 "line_id long, feed string, fields array<struct<column:string,value:string>>")
     bad = {(r.column_name, r.value): r.n_rows for r in I.check_type(raw).collect()}
     assert bad == {("match_date", "2021-02-30"): 2, ("match_date", "2021"): 1, ("home_score", "70000"): 1,
-                   ("away_score", "3.0"): 1, ("division", ""): 1}
+                   ("away_score", "3.0"): 1, ("division", ""): 1, ("away_score", "12\n"): 1}
 
 
 def test_keys_with_a_bar_stay_apart(spark):
