@@ -8,11 +8,15 @@ from pitchline.functions.columns import (
     points,
     result_letter,
     trim_id,
+    typed_date,
+    typed_instant,
+    typed_whole_number,
     utc_date,
     word_count,
 )
 
 __all__ = [
     "date_text", "key_text", "month_day", "normalize_text", "points",
-    "result_letter", "trim_id", "utc_date", "word_count",
+    "result_letter", "trim_id", "typed_date", "typed_instant",
+    "typed_whole_number", "utc_date", "word_count",
 ]

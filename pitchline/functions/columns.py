@@ -57,3 +57,27 @@ def result_letter(scored: Column, conceded: Column) -> Column:
 def key_text(*cols: Column) -> Column:
     """Key values joined by '|' for violation reports."""
     return F.concat_ws("|", *[c.cast("string") for c in cols])
+
+
+def typed_date(text: Column) -> Column:
+    """A date delivered as yyyy-MM-dd text, blanks around it ignored; null if it names no real day."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
+
+
+def typed_whole_number(text: Column, kind: str) -> Column:
+    """An optional sign and ASCII digits as integer type ``kind``, blanks around them ignored; null if out of range."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast(kind))
+
+
+def typed_instant(text: Column) -> Column:
+    """A UTC time delivered as yyyy-MM-dd HH:mm:ss with up to six decimals, blanks around it ignored; else null."""
+    t = F.trim(text)
+    day = typed_date(F.substring(t, 1, 10))
+    clock = [F.substring(t, at, 2).try_cast("bigint") for at in (12, 15, 18)]
+    micros = F.rpad(F.regexp_extract(t, r"\.([0-9]+)\z", 1), 6, "0").try_cast("bigint")
+    seconds = F.unix_date(day).cast("bigint") * 86400 + clock[0] * 3600 + clock[1] * 60 + clock[2]
+    real = (t.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z")
+            & (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60))
+    return F.when(real, F.timestamp_micros(seconds * 1000000 + micros))

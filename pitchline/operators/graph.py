@@ -53,6 +53,48 @@ def connected_components(links: DataFrame) -> DataFrame:
     return found.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
 
 
+def _spread_least(labels: DataFrame, edges: DataFrame, steps_per_job: int = 3) -> DataFrame:
+    """(node, label) with the least label that reaches each node along ``edges`` (src, dst)."""
+    settled = False
+    while not settled:
+        labels = labels.withColumn("was", F.col("label"))
+        for _ in range(steps_per_job):
+            passed = edges.join(labels.select(F.col("node").alias("src"), "label"), "src").select(F.col("dst").alias("node"), "label")
+            labels = (labels.unionByName(passed, allowMissingColumns=True).groupBy("node")
+                      .agg(F.min("label").alias("label"), F.max("was").alias("was")))
+        labels = checkpointed(labels)
+        settled = labels.where(F.col("label") != F.col("was")).isEmpty()
+        labels = labels.drop("was")
+    return labels
+
+
+def strongly_connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, component): nodes that reach one another along ``edges`` (src, dst) share their smallest node.
+
+    Each node learns the smallest node that reaches it. Those that reach that
+    node in turn are its component. The others go on without them, and
+    without edges between nodes with different labels, since no component
+    crosses these. Every round settles at least the smallest node left of each part.
+    """
+    nodes = checkpointed(nodes.select("node").distinct())
+    edges = checkpointed(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    found = None
+    while not nodes.isEmpty():
+        labels = _spread_least(nodes.withColumn("label", F.col("node")), edges)
+        of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
+        edges = checkpointed(edges.join(of("src"), "src").join(of("dst"), "dst")
+                             .where(F.col("src_label") == F.col("dst_label")).select("src", "dst"))
+        # Backwards, the root's own label is the only one that counts; the rest stay behind it.
+        back = _spread_least(labels.select("node", F.struct((F.col("node") != F.col("label")).alias("other"), "label").alias("label")),
+                             edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        done = back.where(~F.col("label.other")).select("node", F.col("label.label").alias("component"))
+        found = done if found is None else found.unionByName(done)
+        nodes = checkpointed(back.where(F.col("label.other")).select("node"))
+        edges = checkpointed(edges.join(nodes.withColumnRenamed("node", "src"), "src")
+                             .join(nodes.withColumnRenamed("node", "dst"), "dst").select("src", "dst"))
+    return nodes.withColumn("component", F.col("node")) if found is None else found
+
+
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
              tol: float = 1e-10, steps_per_job: int = 8) -> DataFrame:
     """PageRank (node, score) over weighted edges (src, dst, weight) and a node list (node).

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.functions import date_text, key_text, trim_id
+from pitchline.functions import date_text, key_text, trim_id, typed_date, typed_whole_number
 from pitchline.schema import (
     BIRTH_DATES,
     DATE_ORDER,
@@ -183,11 +183,10 @@ def check_type(raw_line: DataFrame) -> DataFrame:
     Returns (table, column_name, value, n_rows).
     """
     cells = raw_line.select(F.col("feed").alias("table"), F.inline("fields").alias("column_name", "value"))
-    text, column = F.trim("value"), F.col("column_name")
-    date = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
-    good = F.when(column.isin(CHECKED_TYPES["date"]), date)
+    text, column = F.col("value"), F.col("column_name")
+    good = F.when(column.isin(CHECKED_TYPES["date"]), typed_date(text).isNotNull())
     for kind in ("smallint", "bigint"):
-        good = good.when(column.isin(CHECKED_TYPES[kind]), text.rlike(r"\A[+-]?[0-9]+\z") & text.try_cast(kind).isNotNull())
+        good = good.when(column.isin(CHECKED_TYPES[kind]), typed_whole_number(text, kind).isNotNull())
     return (cells.where(F.col("value").isNotNull() & ~F.coalesce(good, F.lit(True)))
             .groupBy("table", "column_name", "value").agg(F.count("*").alias("n_rows")))
 

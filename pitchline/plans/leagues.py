@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions import points
+from pitchline.operators.graph import strongly_connected_components
 from pitchline.operators.seasons import club_sides
 from pitchline.plans.seasons import GROUP, LABELLED_MATCHES_SQL, labelled_matches
+from pitchline.session import checkpointed
 from pitchline.sources.tables import Tables
 
 # Points of the home and the away club for a home win, a draw and an away win.
@@ -102,6 +104,30 @@ def title_chances(match_result: DataFrame, competition: DataFrame, runs: int = 2
 
 # ---------------------------------------------------------------- jobs
 
+def mutual_win_groups(match_result: DataFrame, competition: DataFrame) -> DataFrame:
+    """Clubs of a season that all beat one another, directly or through a chain of wins: (season, team, component, size).
+
+    All competitions of a season count together. ``component`` is the smallest
+    club name of the group; a club that shares wins both ways with nobody is a
+    group of its own.
+    """
+    played = labelled_matches(match_result, competition)
+    club = lambda c: F.struct("season", F.col(c).alias("team"))
+    sides = checkpointed(played.select(club("home_team").alias("home"), club("away_team").alias("away"),
+                                       F.sign(F.col("home_score") - F.col("away_score")).alias("lead")))
+    wins = sides.where("lead <> 0").select(F.when(F.col("lead") > 0, F.col("home")).otherwise(F.col("away")).alias("src"),
+                                           F.when(F.col("lead") > 0, F.col("away")).otherwise(F.col("home")).alias("dst"))
+    clubs = sides.select(F.explode(F.array("home", "away")).alias("node"))
+    groups = checkpointed(strongly_connected_components(wins, clubs))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    return groups.join(sizes, "component").select("node.season", "node.team", F.col("component.team").alias("component"), "size")
+
+
+def mutual_win_groups_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return mutual_win_groups(t.match_result, t.competition)
+
+
 def club_season_form_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return club_season_form(t.match_result, t.competition)

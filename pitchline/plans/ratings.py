@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchline.operators.graph import connected_components, pagerank
+from pitchline.operators.ranking import global_rank
 from pitchline.plans.matches import played_matches
 from pitchline.session import checkpointed
 from pitchline.sources.tables import Tables
@@ -79,12 +80,7 @@ def team_power_rank(match_result: DataFrame, damping: float = 0.85) -> DataFrame
              .groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight")))
     ranks = pagerank(edges, nodes, damping)
     scores = ranks.select(F.col("node").alias("team"), "score")
-    # rank = 1 + clubs with a larger score: a count per distinct score, then a running
-    # sum over that histogram, whose size is bounded by the number of clubs.
-    per_score = scores.groupBy("score").agg(F.count("*").alias("_n"))
-    w = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("rank", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int"))
-    return scores.join(ranked.select("score", "rank"), "score").select("team", "score", "rank")
+    return global_rank(scores, "score").select("team", "score", "rank")
 
 
 def elo_ratings_job(spark: SparkSession, base_dir: str, k: float = 20.0,

@@ -59,6 +59,8 @@ SUPPLEMENTS: dict[str, T.StructType] = {
     "valuation": _struct(("player_id", S), ("valued_on", D), ("market_value", I)),
     "request": _struct(("request_id", L), ("menu_item", SH), ("zone_name", S),
                        ("start_year", I), ("argument", S)),
+    "raw_line": _struct(("line_id", L), ("feed", S),
+                        ("fields", T.ArrayType(_struct(("column", S), ("value", S))))),
 }
 
 # Tables in load order: every parent comes before its children.

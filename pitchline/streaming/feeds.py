@@ -2,10 +2,11 @@
 
 Every job reads new report files with the declared schema as they arrive
 and keeps its progress in a checkpoint folder, so a stopped job resumes
-where it left off. No job keeps streaming state: each micro-batch is written
-to a log, and what the batch touches is then worked out from the years of the
-log that it falls in. However late or often a report arrives,
-the result is the same, and a batch costs no more as the log grows older.
+where it left off. No job keeps streaming state. Tables of current rows are
+merged with each micro-batch. Where a result needs every report, the batch is
+written to a log, and what it touches is worked out from the years of the log
+that it falls in. However late or often a report arrives, the result is the
+same, and a batch costs no more as the log grows older.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from pitchline.functions import trim_id, utc_date
-from pitchline.operators.current import MATCH_KEY, current_bids, current_matches, latest_per_key
+from pitchline.operators.current import BID_KEY, MATCH_KEY, current_bids, current_matches, latest_per_key
 from pitchline.operators.seasons import label_seasons
 from pitchline.operators.validation import flag_match_reports, flag_transfer_reports
 from pitchline.plans.seasons import GROUP, season_tables
-from pitchline.schema import SCHEMAS, TRANSFER_STATUSES
+from pitchline.schema import SCHEMAS
 from pitchline.session import run_dir
-from pitchline.sources.store import clean_match_reports, publish_season_tables, read_season_tables
+from pitchline.sources.store import publish_season_tables, read_season_tables
 from pitchline.sources.tables import Tables
+from pitchline.streaming.keyed_table import KeyedTable
 
 
 def feed_stream(spark: SparkSession, base_dir: str, name: str,
@@ -103,29 +105,76 @@ REASON = T.StructField("reason", T.StringType())
 
 # ---------------------------------------------------------------- match reports
 
+def _match_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The current matches by year, one row per (match_date, home_team)."""
+    return KeyedTable(spark, path, SCHEMAS["match_result"], current_matches, F.year("match_date"))
+
+
 def ingest_match_reports(stream: DataFrame, team: DataFrame, competition: DataFrame,
                          root: str) -> DataFrame:
     """Merge the match feed into the clean match table, quarantining bad reports.
 
     Invalid reports (missing score, club playing itself, unknown club or
-    competition) go with their reason to ``root/quarantine``; each
-    (match_date, home_team) keeps its latest valid report (greatest
-    recorded_at, then home score, away score, away club), whatever the
-    batching or arrival order. Returns the clean table.
+    competition) go with their reason to ``root/quarantine``. After every batch
+    ``root/match`` has one row per (match_date, home_team) with a valid report:
+    the latest one (greatest recorded_at, then home score, away score, away
+    club), whatever the batching or arrival order. Returns that table.
     """
     spark, schema = stream.sparkSession, SCHEMAS["match_result"]
-    arrived = BatchLog(spark, os.path.join(root, "reports"), schema)
     bad = BatchLog(spark, os.path.join(root, "quarantine"), T.StructType([*schema.fields, REASON]))
-    clean = BatchLog(spark, os.path.join(root, "match"), schema)
+    clean = _match_table(spark, os.path.join(root, "match"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived.write(batch, batch_id)
-        reports = arrived.read(f"year=*/batch_id={batch_id}").select(*schema.names)
-        bad.write(flag_match_reports(reports, team, competition).where(F.col("reason").isNotNull()), batch_id)
-        clean.write(clean_match_reports(reports, team, competition), batch_id)
+        flagged = flag_match_reports(batch, team, competition).persist(StorageLevel.MEMORY_AND_DISK)
+        bad.write(flagged.where(F.col("reason").isNotNull()), batch_id)
+        clean.merge(flagged.where(F.col("reason").isNull()), batch_id)
+        flagged.unpersist()
 
     _run(stream, update, root, "match")
-    return current_matches(clean.read()).select(*schema.names)
+    return clean.read()
+
+
+CREW_MEMBER = ["match_date", "home_team", "referee_id", "role"]
+
+
+def live_match_crews(reports: DataFrame, officials: DataFrame, root: str) -> DataFrame:
+    """Publish each match's result with its officials while both feeds stream in.
+
+    Both feeds run as one stream, so one record of progress covers them. After
+    every batch the current matches and the officials are merged into their
+    tables, and the crews of the years that the batch touches are joined anew.
+    Whichever side comes first waits in its table, however long, and a
+    corrected score replaces the one published. ``root/crews`` has one row per
+    match, official and role. Returns it.
+    """
+    spark = reports.sparkSession
+    matches = _match_table(spark, os.path.join(root, "match"))
+    crew = KeyedTable(spark, os.path.join(root, "officials"), SCHEMAS["officiating"],
+                      lambda rows: rows.select(*SCHEMAS["officiating"].names).distinct(), F.year("match_date"))
+    shown = SCHEMAS["match_result"].names
+    published = KeyedTable(
+        spark, os.path.join(root, "crews"),
+        T.StructType([*(SCHEMAS["officiating"][c] for c in CREW_MEMBER),
+                      *(SCHEMAS["match_result"][c] for c in ("away_team", "home_score", "away_score"))]),
+        lambda rows: rows, F.year("match_date"))
+    both = (reports.select(F.struct(*shown).alias("report"))
+            .unionByName(officials.withColumn("referee_id", trim_id("referee_id"))
+                         .select(F.struct(*SCHEMAS["officiating"].names).alias("official")),
+                         allowMissingColumns=True))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        new_reports = (batch.where("report IS NOT NULL").select("report.*")
+                       .where("home_score IS NOT NULL AND away_score IS NOT NULL"))
+        new_officials = batch.where("official IS NOT NULL").select("official.*")
+        years = sorted({*matches.parts_of(new_reports), *crew.parts_of(new_officials)})
+        matches.merge(new_reports, batch_id)
+        crew.merge(new_officials, batch_id)
+        published.replace(crew.read_parts(years).join(matches.read_parts(years), MATCH_KEY))
+        batch.unpersist()
+
+    _run(both, update, root, "crews")
+    return published.read()
 
 
 GROUP_STATE = _fields(("zone_name", T.StringType()), ("division", T.ShortType()), ("season", T.IntegerType()),
@@ -176,35 +225,51 @@ def live_standings(stream: DataFrame, competition: DataFrame, root: str) -> Data
 
 # ---------------------------------------------------------------- rumour reports
 
+#: Into how many parts the table of current bids is cut; a batch replaces those it has bids of.
+BID_PARTS = 64
+
+
+def _bid_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The current bids, one row per (player_id, team)."""
+    return KeyedTable(spark, path, SCHEMAS["transfer"], current_bids, F.pmod(F.xxhash64(*BID_KEY), F.lit(BID_PARTS)))
+
+
 def ingest_transfer_reports(stream: DataFrame, player: DataFrame, team: DataFrame,
                             root: str) -> DataFrame:
     """Merge the rumour feed into each club's current bid for each player.
 
     Invalid reports (unknown status, missing offer, unknown player or club)
-    go with their reason to ``root/quarantine``.
+    go with their reason to ``root/quarantine``. After every batch ``root/bids``
+    has one row per player and club with a valid report. Returns that table.
     """
     spark, schema = stream.sparkSession, SCHEMAS["transfer"]
-    arrived = BatchLog(spark, os.path.join(root, "reports"), schema)
     bad = BatchLog(spark, os.path.join(root, "quarantine"), T.StructType([*schema.fields, REASON]))
-    bids = BatchLog(spark, os.path.join(root, "bids"), schema)
+    bids = _bid_table(spark, os.path.join(root, "bids"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived.write(batch, batch_id)
-        reports = arrived.read(f"year=*/batch_id={batch_id}").select(*schema.names)
-        flagged = flag_transfer_reports(reports, player, team).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = flag_transfer_reports(batch, player, team).persist(StorageLevel.MEMORY_AND_DISK)
         bad.write(flagged.where(F.col("reason").isNotNull()), batch_id)
-        bids.write(current_bids(flagged.where(F.col("reason").isNull())), batch_id)
+        bids.merge(current_bids(flagged.where(F.col("reason").isNull())), batch_id)
         flagged.unpersist()
 
     _run(stream, update, root, "bids")
-    return current_bids(bids.read())
+    return bids.read()
 
 
 def live_transfer_board(stream: DataFrame, root: str) -> DataFrame:
-    """Each club's current bid for each player, from reports with a known status."""
-    bids = BatchLog(stream.sparkSession, os.path.join(root, "bids"), SCHEMAS["transfer"])
-    _run(stream.where(F.col("status").isin(TRANSFER_STATUSES)), bids.write, root, "bids")
-    return current_bids(bids.read())
+    """Each club's current bid for each player, from reports with a known status.
+
+    After every batch ``root/bids`` has one row per player and club.
+    """
+    bids = _bid_table(stream.sparkSession, os.path.join(root, "bids"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        latest = current_bids(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        bids.merge(latest, batch_id)
+        latest.unpersist()
+
+    _run(stream, update, root, "bids")
+    return bids.read()
 
 
 WINDOW_KEY = ["window_start", "player_id"]
@@ -354,6 +419,11 @@ def ingest_transfer_reports_job(spark: SparkSession, base_dir: str) -> DataFrame
                                    run_dir(spark, "ingest_transfer_reports"))
 
 
+def live_match_crews_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return live_match_crews(feed_stream(spark, base_dir, "match_result"), feed_stream(spark, base_dir, "officiating"),
+                            run_dir(spark, "live_match_crews"))
+
+
 def live_standings_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return live_standings(feed_stream(spark, base_dir, "match_result"), Tables(spark, base_dir).competition,
                           run_dir(spark, "live_standings"))

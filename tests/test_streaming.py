@@ -1,17 +1,20 @@
 """Streaming jobs give the batch answer, however the feed is cut into batches."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitchline.operators.current import current_bids
-from pitchline.operators.validation import flag_match_reports
+from pitchline.operators.current import current_bids, current_matches
+from pitchline.operators.validation import flag_match_reports, flag_transfer_reports
 from pitchline.plans.seasons import all_season_standings
+from pitchline.schema import SCHEMAS
 from pitchline.sources.store import clean_match_reports
 from pitchline.sources.tables import Tables
 from pitchline.streaming import feeds as S
+from pitchline.streaming.keyed_table import KeyedTable
 from tests.support import rows_of
 
 
@@ -24,7 +27,7 @@ def split_feeds(spark, odd_dir):
     """The odd tables with both feeds cut into many shuffled files."""
     base = tempfile.mkdtemp(prefix="feeds-")
     t = Tables(spark, odd_dir)
-    for name in ("match_result", "transfer"):
+    for name in ("match_result", "transfer", "officiating"):
         (t.get(name).withColumn("_p", (F.rand(7) * 6).cast("int")).repartition(6, "_p").drop("_p")
          .write.parquet(os.path.join(base, f"{name}.parquet")))
     return base
@@ -63,6 +66,63 @@ def test_resume_after_stop_does_not_double_count(spark, odd_dir, split_feeds):
     assert _sorted(again) == _sorted(current_bids(t.transfer))
 
 
+def _bids(spark, root):
+    return spark.read.parquet(os.path.join(root, "bids")).drop("part")
+
+
+def test_stored_tables_have_one_row_per_key_after_every_batch(spark, odd_dir, split_feeds, monkeypatch):
+    t, root, counts = Tables(spark, odd_dir), _root(), []
+    merge = KeyedTable.merge
+
+    def merge_and_look(table, batch, batch_id):
+        merge(table, batch, batch_id)
+        stored = spark.read.parquet(table.path)
+        counts.append((stored.count(), stored.select("player_id", "team").distinct().count()))
+
+    monkeypatch.setattr(KeyedTable, "merge", merge_and_look)
+    S.ingest_transfer_reports(S.feed_stream(spark, split_feeds, "transfer", 1), t.player, t.team, root)
+    assert len(counts) > 2 and all(rows == keys for rows, keys in counts)
+    valid = flag_transfer_reports(t.transfer, t.player, t.team).where("reason IS NULL")
+    assert _sorted(_bids(spark, root).select("player_id", "team", "status", "offer", "reported_at")) == _sorted(current_bids(valid))
+
+
+def test_a_stopped_and_repeated_batch_changes_nothing(spark, monkeypatch):
+    # Made-up bids: the second batch stops while it publishes, after a part of the old table is gone.
+    def bids(*rows):
+        return spark.createDataFrame([(p, "A", "POSSIBILE", o, dt.datetime(2024, 1, d)) for p, o, d in rows], SCHEMAS["transfer"])
+
+    table = S._bid_table(spark, os.path.join(_root(), "bids"))
+    table.merge(bids(("p", 1, 1), ("q", 1, 1), ("r", 1, 1)), 0)
+    publish = KeyedTable._publish
+
+    def stop(self, parts):
+        publish(self, parts.where("player_id <> 'p'").unionByName(parts.where("player_id = 'p'").withColumn("player_id", F.lit("lost"))))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(KeyedTable, "_publish", stop)
+    second = bids(("p", 5, 2), ("q", 0, 1), ("s", 2, 2))
+    with pytest.raises(KeyboardInterrupt):
+        table.merge(second, 1)
+    monkeypatch.undo()
+    for _ in range(2):
+        table.merge(second, 1)
+        assert sorted((r.player_id, r.offer) for r in table.read().collect()) == [("p", 5), ("q", 1), ("r", 1), ("s", 2)]
+    table.merge(second.limit(0), 2)
+    assert table.read().count() == 4
+
+
+def test_live_match_crews_equal_the_batch_join(spark, odd_dir, split_feeds):
+    t = Tables(spark, odd_dir)
+    want = (t.officiating.withColumn("referee_id", F.rtrim("referee_id")).distinct()
+            .join(current_matches(t.match_result), ["match_date", "home_team"])
+            .select("match_date", "home_team", "referee_id", "role", "away_team", "home_score", "away_score"))
+    root = _root()
+    for files in (1, 4):  # the second run finds nothing new
+        got = S.live_match_crews(S.feed_stream(spark, split_feeds, "match_result", files),
+                                 S.feed_stream(spark, split_feeds, "officiating", files), root)
+        assert _sorted(got) == _sorted(want) != []
+
+
 def test_rumour_window_counts_equal_batch(spark, odd_dir, split_feeds):
     t = Tables(spark, odd_dir).transfer.withColumn("player_id", F.rtrim("player_id")).distinct()
     w = F.window("reported_at", "7 days", startTime="4 days")
@@ -107,8 +167,6 @@ def test_late_report_monitor(spark, odd_dir, split_feeds):
 def test_spike_alerts_fire_once(spark):
     # Made-up rumour reports: one player linked to five clubs in one day, in two files.
     base = tempfile.mkdtemp(prefix="spikes-")
-    from pitchline.schema import SCHEMAS
-    import datetime as dt
     rows = [("P1", f"Club {i}", "POSSIBILE", 10, dt.datetime(2024, 1, 5, 10 + i)) for i in range(6)]
     rows.append(("P2", "Club 1", "possibile", 10, dt.datetime(2024, 1, 5, 10)))
     path = os.path.join(base, "transfer.parquet")
@@ -138,19 +196,17 @@ def test_resume_picks_up_only_new_files(spark, odd_dir):
 
 def test_live_standings_drop_a_season_left_empty(spark):
     # Made-up reports: a match first filed under one competition, then corrected to another.
-    from pitchline.schema import SCHEMAS as SC
-    import datetime as dt
     comp = spark.createDataFrame([("Z", 1, "LEGA", dt.date(1, 8, 1), dt.date(2, 5, 31), "Z1"),
-                                  ("Z", 2, "LEGA", dt.date(1, 8, 1), dt.date(2, 5, 31), "Z2")], SC["competition"])
+                                  ("Z", 2, "LEGA", dt.date(1, 8, 1), dt.date(2, 5, 31), "Z2")], SCHEMAS["competition"])
     base = tempfile.mkdtemp(prefix="moved-")
     path = os.path.join(base, "match_result.parquet")
     first = [(dt.date(2020, 9, 1), "A", "B", 1, 0, "Z", 1, dt.datetime(2020, 9, 1, 20))]
     later = [(dt.date(2020, 9, 1), "A", "B", 1, 0, "Z", 2, dt.datetime(2020, 9, 2, 9))]
-    spark.createDataFrame(first, SC["match_result"]).write.parquet(path)
+    spark.createDataFrame(first, SCHEMAS["match_result"]).write.parquet(path)
     root = _root()
     got = S.live_standings(S.feed_stream(spark, base, "match_result", 1), comp, root)
     assert {r.division for r in got.collect()} == {1}
-    spark.createDataFrame(later, SC["match_result"]).write.mode("append").parquet(path)
+    spark.createDataFrame(later, SCHEMAS["match_result"]).write.mode("append").parquet(path)
     got = S.live_standings(S.feed_stream(spark, base, "match_result", 1), comp, root)
     assert {r.division for r in got.collect()} == {2}
     want = all_season_standings(spark.read.parquet(path), comp)
