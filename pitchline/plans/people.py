@@ -46,7 +46,8 @@ def near_names(people: DataFrame) -> DataFrame:
     longer = _with_key(people, F.sequence(F.greatest(size - MAX_EDITS, F.lit(0)), size), range(-MAX_EDITS, MAX_EDITS + 1)).alias("l")
     edits = F.levenshtein("s.lowered", "l.lowered", MAX_EDITS)
     agree = sum((part("s.born") == part("l.born")).cast("int") for part in (F.year, F.month, F.day))
-    found = longer.join(shorter, "key").where((F.col("s.id") != F.col("l.id")) & (edits >= 0) & (agree >= 2))
+    # A merge join: the keys are many times larger than the people's size lets Spark expect, too large to broadcast.
+    found = longer.join(shorter.hint("merge"), "key").where((F.col("s.id") != F.col("l.id")) & (edits >= 0) & (agree >= 2))
     one, other = F.struct("s.id", "s.name"), F.struct("l.id", "l.name")
     pairs = found.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"), edits.alias("edits")).distinct()
     return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), F.col("a.name").alias("name_a"),

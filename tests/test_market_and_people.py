@@ -72,6 +72,12 @@ def _edits(a, b):
     return row[-1]
 
 
+def test_near_names_are_joined_without_a_broadcast(spark, capsys):
+    people.near_names(spark.createDataFrame([("a", "Ada B", dt.date(1990, 1, 1))], "id string, name string, born date")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_names_against_all_pairs(spark):
     rng, names = random.Random(3), ["Zoë Ångström", "Al Li", "Ann", "", "ab", "Maria de la Cruz", "O'Neill Seán"]
     rows = []
