@@ -119,6 +119,17 @@ def test_shared_target_sets_equal_counting_every_set(spark):
     assert market.shared_target_sets(transfer).collect() == []
 
 
+def test_target_sets_of_lists_with_thousands_of_players(spark):
+    # Three clubs are linked to everybody, and only few players meet on other lists too.
+    everybody = [(f"p{i:05}", c) for i in range(6000) for c in "ABC"]
+    others = [(f"p{i:05}", f"T{i % 2000}") for i in range(6000)] + [("p00001", "D"), ("p00002", "D"), ("p04001", "D")]
+    transfer = spark.createDataFrame([(p, c, "POSSIBILE", 1, dt.datetime(2022, 3, 1)) for p, c in everybody + others], SCHEMAS["transfer"])
+    want = {(f"p{i:05}", f"p{j:05}"): 4 for i in range(6000) for j in range(i + 2000, 6000, 2000)}
+    want |= {(f"p{i:05}", f"p{i + 2000:05}", f"p{i + 4000:05}"): 4 for i in range(2000)}
+    want |= {("p00001", "p00002"): 4, ("p00002", "p04001"): 4, ("p00001", "p00002", "p04001"): 4, ("p00001", "p04001"): 5}
+    assert {tuple(r.players): r.lists for r in market.shared_target_sets(transfer, 4).collect()} == want
+
+
 def test_feed_lines_are_typed_one_by_one(spark):
     # Made-up lines: fields in any order, an unknown column, odd numbers and times, a column twice, one missing.
     good = [("status", " FAKE"), ("offer", " +07 "), ("reported_at", " 2024-02-29 23:59:59.5 "), ("team", None), ("player_id", "p "), ("x", "1")]
