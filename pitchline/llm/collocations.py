@@ -36,7 +36,7 @@ MIN_COUNT = 10
 TOP = 2000
 _ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 _TOKEN = re.compile(rb"[^ \t\n]+|\n")
-_WORDS_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 1 << 19
 _TILE = 256
 _BITS = 1 << 27
 _UNKNOWN = "und"
