@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,3 +38,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the shared folder, without its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def merged_cache_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution merge the small partitions of tables persisted meanwhile.
+
+    By default a persisted table keeps every shuffle partition, however few rows
+    it has, and each later write of it runs as many tasks and leaves as many files.
+    """
+    name = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -10,7 +10,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from pitchline.schema import (
     WIDTHS,
     required_columns,
 )
-from pitchline.session import run_dir
+from pitchline.session import merged_cache_partitions, run_dir
 from pitchline.sources.tables import Tables, read_table, table_path
 
 MATCH_COLUMNS = [f.name for f in SCHEMAS["match_result"].fields]
@@ -114,9 +114,10 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
     report per key; rows sharing a key with different content are
     quarantined; then every row whose reference finds no loaded parent.
     Each row carries the first rule it fails through one left join per
-    reference, and the decided table is persisted once and written twice:
-    clean rows to ``clean/<table>``, quarantined rows with their table and
-    first failed rule to ``quarantine/<table>``, both in a new folder of
+    reference. Rows that pass the row rules are persisted with their verdict and
+    written twice: clean rows to ``clean/<table>``, the others to
+    ``quarantine/<table>``, together with the rows that break a row rule, each
+    with its table and first failed rule. Both are in a new folder of
     ``out_dir``. That folder is published once all tables are written, so a
     failed load leaves the tables of the one before in place: see
     ``published_load``. Returns (table, loaded, quarantined).
@@ -132,16 +133,17 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
         for c in [c for (t, c) in PERSON_IDS if t == name]:
             df = df.withColumn(c, trim_id(c))
         cols = df.columns
-        flagged = df.distinct().withColumn("rule", first_failure(row_rules(name, as_of)))
-        ok = flagged.where(F.col("rule").isNull()).drop("rule")
+        flagged = df.withColumn("rule", first_failure(row_rules(name, as_of)))
+        broken = flagged.where(F.col("rule").isNotNull()).distinct()
+        ok = flagged.where(F.col("rule").isNull())
         key = PRIMARY_KEYS[name]
-        if name in _LATEST:
+        if name in _LATEST:  # leaves one row per key, so no two can conflict
             rest = [c for c in cols if c not in key and c not in _LATEST[name]]
-            ok = latest_per_key(ok, key, _LATEST[name], rest).select(*cols)
-        versions = ok.groupBy(*key).agg(F.count("*").alias("_versions"))
-        ok = (ok.join(versions, key)
-              .withColumn("rule", F.when(F.col("_versions") > 1, F.lit("primary_key")))
-              .drop("_versions"))
+            ok = (latest_per_key(ok, key, _LATEST[name], rest)
+                  .select(*cols, F.lit(None).cast("string").alias("rule")))
+        else:
+            versions = F.count("*").over(Window.partitionBy(*key))
+            ok = ok.select(*cols).distinct().withColumn("rule", F.when(versions > 1, F.lit("primary_key")))
         for i, fk in enumerate(f for f in FOREIGN_KEYS if f.child == name and f.parent != name):
             fcols = list(fk.columns)
             found = f"_found{i}"
@@ -156,13 +158,11 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
                       F.col("rule"), F.when(present & F.col(found).isNull(),
                                             F.lit("foreign_key:" + ",".join(fcols)))))
                   .drop(found))
-        decided = (flagged.where(F.col("rule").isNotNull()).select(*cols, "rule")
-                   .unionByName(ok.select(*cols, "rule"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+        decided = ok.select(*cols, "rule").persist(StorageLevel.MEMORY_AND_DISK)
         clean_path = os.path.join(folder, "clean", name)
         decided.where(F.col("rule").isNull()).select(*cols).write.mode("overwrite").parquet(clean_path)
         q_path = os.path.join(folder, "quarantine", name)
-        (decided.where(F.col("rule").isNotNull())
+        (broken.unionByName(decided.where(F.col("rule").isNotNull()))
          .select(F.lit(name).alias("table"), "rule", F.to_json(F.struct(*cols)).alias("row"))
          .write.mode("overwrite").parquet(q_path))
         decided.unpersist()
@@ -173,9 +173,10 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
 
     # Tables whose parents are all loaded are independent Spark jobs; each
     # level of the reference graph is submitted at once from a thread pool.
-    for level in load_levels():
-        with ThreadPoolExecutor(max_workers=len(level)) as pool:
-            list(pool.map(load_one, level))
+    with merged_cache_partitions(spark):
+        for level in load_levels():
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                list(pool.map(load_one, level))
     (spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("published_at"))
      .write.mode("append").parquet(os.path.join(out_dir, "published")))
     out = report[LOAD_ORDER[0]]

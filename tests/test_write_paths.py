@@ -133,6 +133,33 @@ def test_load_quarantines_and_counts(spark, request, which):
     assert sum(r[1] for r in rep.values()) > 0
 
 
+def test_load_decides_each_row_once_and_writes_few_files(spark):
+    # Made-up referees, clubs, players and rumours for the test.
+    born, at = dt.date(1980, 1, 1), lambda day: dt.datetime(2020, 1, day)
+    raw = {n: spark.createDataFrame([], SCHEMAS[n]) for n in LOAD_ORDER}
+    raw["referee"] = _df(spark, "referee", [(f"R{i}", "a", "b", born, "x", 1) for i in range(60)] + [
+        ("R0  ", "a", "b", born, "x", 1), ("R1", "a", "other", born, "x", 1),
+        ("R2", "a" * 21, "b", born, "x", 1), ("R2 ", "a" * 21, "b", born, "x", 1)])
+    raw["stadium"] = _df(spark, "stadium", [("S", "Roma", 100)])
+    raw["team"] = _df(spark, "team", [("A", None, "S", "Roma", None)])
+    raw["player"] = _df(spark, "player", [("P1", "a", "b", born, "x", 1, "POR", 1, "A", None, None)])
+    raw["transfer"] = _df(spark, "transfer", [
+        ("P1", "A", "FAKE", 1, at(1)), ("P1 ", "A", "SALTATO", 2, at(2)), ("P1", "A", "perhaps", 3, at(3)),
+        ("P1", "A", "perhaps", 3, at(3)), ("P9", "A", "FAKE", 1, at(1)), ("P9", "A", "FAKE", 1, at(2))])
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before, out = spark.conf.get(setting), _tmp()
+    rep = {r.table: (r.loaded, r.quarantined) for r in ST.load_tables(raw, out, dt.date(2026, 1, 1)).collect()}
+    assert (rep["referee"], rep["transfer"], rep["team"]) == ((59, 3), (1, 2), (1, 0))
+    assert spark.conf.get(setting) == before
+    out = ST.published_load(spark, out)
+    rules = {n: sorted(r.rule for r in spark.read.parquet(os.path.join(out, "quarantine", n)).collect())
+             for n in ("referee", "transfer")}
+    assert rules == {"referee": ["length:first_name", "primary_key", "primary_key"],
+                     "transfer": ["enum:status", "foreign_key:player_id"]}
+    assert [r.offer for r in spark.read.parquet(os.path.join(out, "clean", "transfer")).collect()] == [2]
+    assert len(spark.read.parquet(os.path.join(out, "clean", "referee")).inputFiles()) == 1
+
+
 def test_failed_load_keeps_the_tables_before_it(spark, odd_dir):
     raw, out = ST.read_raw_tables(spark, odd_dir), _tmp()
     ST.load_tables(raw, out, dt.date(2026, 1, 1))
