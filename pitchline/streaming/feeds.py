rumour_window_counts: look up only reports of other batches

Symptom: counting a batch of rumours read its reports four times, and joined them with their own keys.
Evidence: on 10 times the sf0.1 feed (4.8 million reports), 23.5 million rows read, 734 MB shuffled, 756 CPU seconds a GB.
Fix: a batch's own reports are taken as they are, and only reports of other batches in its years are joined by key. The years come from folder names instead of a scan. Live standings, spike alerts and score corrections use the same log; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1232 -> 866 s, shuffle 7.97 -> 4.84 GB, spill 0.00 -> 0.14 GB, read 3.09 -> 2.55 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6084 -> 4205 s, shuffle 47.82 -> 29.07 GB, spill 0.00 -> 0.30 GB, read 18.70 -> 15.47 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 1004 -> 864 s, shuffle 7.14 -> 4.29 GB, spill 0.54 -> 0.67 GB, read 2.80 -> 2.33 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -78,15 +78,29 @@ class BatchLog:
         return self.read("year={" + ",".join(str(y) for y in sorted(years)) + "}")
 
     def years_of(self, batch_id: int) -> list[int]:
-        return [r[0] for r in self.read(f"year=*/batch_id={batch_id}").select("year").distinct().collect()]
+        """The years that a batch has rows of, taken from the names of its folders."""
+        return sorted({year for year, _ in _folders(self.read(f"year=*/batch_id={batch_id}"))})
 
     def touched(self, batch_id: int, key: list[str]) -> tuple[DataFrame, DataFrame]:
         """The keys that a batch has rows of, and all rows of these keys so far.
 
         All rows of a key must be of one year; only the batch's years are read.
+        The batch's own rows are taken as they are, and only rows of other batches
+        are looked up by key. Rows with a null in their key are left out.
         """
-        keys = self.read(f"year=*/batch_id={batch_id}").select("year", *key).distinct()
-        return keys.drop("year"), self.read_years(self.years_of(batch_id)).join(keys, ["year", *key], "left_semi")
+        batch = self.read(f"year=*/batch_id={batch_id}")
+        keys, rows = batch.select(*key).distinct(), batch.dropna(subset=key)
+        logged = self.read_years(self.years_of(batch_id))
+        if any(other != batch_id for _, other in _folders(logged)):
+            others = logged.where(F.col("batch_id") != batch_id)
+            rows = rows.unionByName(others.join(keys, key, "left_semi"))
+        return keys, rows
+
+
+def _folders(logged: DataFrame) -> set[tuple[int, int]]:
+    """Year and batch of each folder ``year=<y>/batch_id=<n>`` that rows of a log are read from."""
+    names = {tuple(f.split("/")[-3:-1]) for f in logged.inputFiles()}
+    return {(int(year.removeprefix("year=")), int(batch.removeprefix("batch_id="))) for year, batch in names}
 
 
 def _run(stream: DataFrame, update: Callable[[DataFrame, int], None], root: str, name: str) -> None:

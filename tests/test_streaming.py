@@ -136,6 +136,28 @@ def test_rumour_window_counts_equal_batch(spark, odd_dir, split_feeds):
     assert starts == {0}
 
 
+def test_a_batch_looks_up_only_rows_of_other_batches(spark):
+    # Made-up rumours: a player per year, a repeated report, and one without a player.
+    def rumours(*rows):
+        return spark.createDataFrame([(p, "A", "POSSIBILE", o, dt.datetime(y, 1, 5)) for p, o, y in rows], SCHEMAS["transfer"])
+
+    def touched(batch_id):
+        keys, rows = log.touched(batch_id, ["player_id"])
+        return ({r.player_id for r in keys.collect()}, sorted((r.player_id, r.offer, r.batch_id) for r in rows.collect()),
+                rows._jdf.queryExecution().executedPlan().toString())
+
+    log = S.BatchLog(spark, os.path.join(_root(), "year=1", "log"), SCHEMAS["transfer"], F.year("reported_at"))
+    log.write(rumours(("p", 1, 2023), ("q", 1, 2024), ("q", 1, 2024), ("r", 1, 2024), (None, 1, 2024)), 0)
+    assert log.years_of(0) == [2023, 2024] and log.years_of(1) == []
+    keys, rows, plan = touched(0)
+    assert keys == {"p", "q", "r", None} and rows == [("p", 1, 0), ("q", 1, 0), ("q", 1, 0), ("r", 1, 0)]
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    log.write(rumours(("q", 2, 2024), (None, 2, 2024)), 1)
+    assert touched(1)[:2] == ({"q", None}, [("q", 1, 0), ("q", 1, 0), ("q", 2, 1)])
+    log.write(rumours().limit(0), 2)
+    assert touched(2)[:2] == (set(), [])
+
+
 def test_score_correction_log_equals_brute_force(spark, odd_dir, split_feeds):
     reports = (Tables(spark, odd_dir).match_result
                .where("home_score IS NOT NULL AND away_score IS NOT NULL")
