@@ -263,7 +263,7 @@ def ingest_transfer_reports(stream: DataFrame, player: DataFrame, team: DataFram
     def update(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_transfer_reports(batch, player, team).persist(StorageLevel.MEMORY_AND_DISK)
         bad.write(flagged.where(F.col("reason").isNotNull()), batch_id)
-        bids.merge(current_bids(flagged.where(F.col("reason").isNull())), batch_id)
+        bids.merge(flagged.where(F.col("reason").isNull()), batch_id)
         flagged.unpersist()
 
     _run(stream, update, root, "bids")

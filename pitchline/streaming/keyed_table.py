@@ -24,7 +24,8 @@ class KeyedTable:
     A batch's new parts are first written in full beside the table and marked
     complete, then published over the old ones. If a job stops while it
     publishes, the repeated batch publishes the complete copy again, so rows
-    of earlier batches are never lost.
+    of earlier batches are never lost. A batch whose parts hold no rows yet has
+    none to lose and is published at once.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
@@ -57,15 +58,19 @@ class KeyedTable:
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the rows of a batch into the table."""
         if self._rows(self.mark, (BATCH, T.LongType())).where(F.col(BATCH) == batch_id).isEmpty():
-            parts = self.parts_of(batch)
-            rows = self.read_parts(parts).unionByName(batch.select(*self.schema.names))
+            batch = batch.select(*self.schema.names)
+            stored = self.read_parts(self.parts_of(batch))
+            if stored.isEmpty():
+                self.replace(self.reduce(batch))
+                return
+            rows = stored.unionByName(batch)
             (self.reduce(rows).select(*self.schema.names, self.part).hint("rebalance", PART)
              .write.mode("overwrite").partitionBy(PART).parquet(self.merged))
             self.spark.range(batch_id, batch_id + 1, 1, 1).toDF(BATCH).write.mode("overwrite").parquet(self.mark)
         self._publish(self._rows(self.merged, *((f.name, f.dataType) for f in self.schema), (PART, T.IntegerType())))
 
     def replace(self, rows: DataFrame) -> None:
-        """Put ``rows``, which depend on other tables alone, in place of the parts they fall in."""
+        """Put ``rows``, which are not read from this table, in place of the parts they fall in."""
         self._publish(rows.select(*self.schema.names, self.part).hint("rebalance", PART))
 
     def _publish(self, parts: DataFrame) -> None:

@@ -111,6 +111,46 @@ def test_a_stopped_and_repeated_batch_changes_nothing(spark, monkeypatch):
     assert table.read().count() == 4
 
 
+def test_each_batch_of_rumours_is_reduced_and_written_once(spark, monkeypatch):
+    # Made-up rumours in one file: a bid reported twice and then changed, and one without an offer.
+    base, root, reduced = tempfile.mkdtemp(prefix="rumours-"), _root(), []
+    at = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    rows = [("p ", "A", "FAKE", 1, at[0])] * 2 + [("p", "A", "POSSIBILE", 2, at[1]), ("q", "A", "FAKE", None, at[0])]
+    player = spark.createDataFrame([("p",), ("q",)], "player_id string")
+    team = spark.createDataFrame([("A",)], "name string")
+    monkeypatch.setattr(S, "current_bids", lambda rows: reduced.append(1) or current_bids(rows))
+
+    def ingest(*reports):
+        spark.createDataFrame(reports, SCHEMAS["transfer"]).coalesce(1).write.mode("append").parquet(os.path.join(base, "transfer.parquet"))
+        return rows_of(S.ingest_transfer_reports(S.feed_stream(spark, base, "transfer"), player, team, root))
+
+    assert ingest(*rows) == [("p", "A", "POSSIBILE", 2, at[1])]
+    assert len(reduced) == 1 and not os.path.exists(os.path.join(root, "_bids_merged"))
+    # A later batch replaces stored rows, so a complete copy is kept beside them.
+    assert sorted(ingest(("p", "A", "FAKE", 9, at[0]), ("q", "A", "FAKE", 3, at[1]))) == [
+        ("p", "A", "POSSIBILE", 2, at[1]), ("q", "A", "FAKE", 3, at[1])]
+    assert len(reduced) == 2 and os.path.exists(os.path.join(root, "_bids_merged"))
+
+
+def test_a_first_batch_stopped_while_it_publishes_is_repeated_in_full(spark, monkeypatch):
+    # Made-up bids: only one of them is stored when the first batch stops.
+    bids = spark.createDataFrame([(p, "A", "FAKE", 1, dt.datetime(2024, 1, 1)) for p in "pqr"], SCHEMAS["transfer"])
+    table = S._bid_table(spark, os.path.join(_root(), "bids"))
+    publish = KeyedTable._publish
+
+    def stop(self, parts):
+        publish(self, parts.where("player_id = 'p'"))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(KeyedTable, "_publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        table.merge(bids, 0)
+    monkeypatch.undo()
+    for _ in range(2):
+        table.merge(bids, 0)
+        assert _sorted(table.read()) == _sorted(bids)
+
+
 def test_live_match_crews_equal_the_batch_join(spark, odd_dir, split_feeds):
     t = Tables(spark, odd_dir)
     want = (t.officiating.withColumn("referee_id", F.rtrim("referee_id")).distinct()
