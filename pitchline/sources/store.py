@@ -10,7 +10,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,13 +120,14 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
     with its table and first failed rule. Both are in a new folder of
     ``out_dir``. That folder is published once all tables are written, so a
     failed load leaves the tables of the one before in place: see
-    ``published_load``. Returns (table, loaded, quarantined).
+    ``published_load``. Returns (table, loaded, quarantined), counted while the
+    rows are written.
     """
     spark = next(iter(raw.values())).sparkSession
     load = f"load-{uuid.uuid4().hex[:12]}"
     folder = os.path.join(out_dir, load)
     loaded: dict[str, DataFrame] = {}
-    report: dict[str, DataFrame] = {}
+    report: dict[str, tuple[str, int, int]] = {}
 
     def load_one(name: str) -> None:
         df = raw[name]
@@ -160,16 +161,13 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
                   .drop(found))
         decided = ok.select(*cols, "rule").persist(StorageLevel.MEMORY_AND_DISK)
         clean_path = os.path.join(folder, "clean", name)
-        decided.where(F.col("rule").isNull()).select(*cols).write.mode("overwrite").parquet(clean_path)
-        q_path = os.path.join(folder, "quarantine", name)
-        (broken.unionByName(decided.where(F.col("rule").isNotNull()))
-         .select(F.lit(name).alias("table"), "rule", F.to_json(F.struct(*cols)).alias("row"))
-         .write.mode("overwrite").parquet(q_path))
+        clean = write_counted(decided.where(F.col("rule").isNull()).select(*cols), clean_path)
+        bad = write_counted(broken.unionByName(decided.where(F.col("rule").isNotNull()))
+                            .select(F.lit(name).alias("table"), "rule", F.to_json(F.struct(*cols)).alias("row")),
+                            os.path.join(folder, "quarantine", name))
         decided.unpersist()
         loaded[name] = spark.read.parquet(clean_path)
-        report[name] = (loaded[name].agg(F.count("*").alias("loaded"))
-                        .crossJoin(spark.read.parquet(q_path).agg(F.count("*").alias("quarantined")))
-                        .select(F.lit(name).alias("table"), "loaded", "quarantined"))
+        report[name] = (name, clean, bad)
 
     # Tables whose parents are all loaded are independent Spark jobs; each
     # level of the reference graph is submitted at once from a thread pool.
@@ -179,10 +177,14 @@ def load_tables(raw: dict[str, DataFrame], out_dir: str, as_of: dt.date) -> Data
                 list(pool.map(load_one, level))
     (spark.range(1).select(F.lit(load).alias("load"), F.current_timestamp().alias("published_at"))
      .write.mode("append").parquet(os.path.join(out_dir, "published")))
-    out = report[LOAD_ORDER[0]]
-    for name in LOAD_ORDER[1:]:
-        out = out.unionByName(report[name])
-    return out
+    return spark.createDataFrame([report[name] for name in LOAD_ORDER], "table string, loaded bigint, quarantined bigint")
+
+
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write ``rows`` to ``path`` in place of what is there; returns how many there are without reading them again."""
+    count = Observation()
+    rows.observe(count, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    return count.get["rows"]
 
 
 def published_load(spark: SparkSession, out_dir: str) -> str:

@@ -160,6 +160,20 @@ def test_load_decides_each_row_once_and_writes_few_files(spark):
     assert len(spark.read.parquet(os.path.join(out, "clean", "referee")).inputFiles()) == 1
 
 
+def test_load_report_is_counted_without_reading_the_tables_again(spark, odd_dir):
+    raw, out = ST.read_raw_tables(spark, odd_dir), _tmp()
+    raw["article"] = raw["article"].where("false")
+    raw["coach"] = raw["coach"].withColumn("last_name", F.lit(None).cast("string"))  # every row breaks a rule
+    report = ST.load_tables(raw, out, dt.date(2026, 1, 1))
+    assert "FileScan" not in report._jdf.queryExecution().executedPlan().toString()
+    assert report.dtypes == [("table", "string"), ("loaded", "bigint"), ("quarantined", "bigint")]
+    counts = {r.table: (r.loaded, r.quarantined) for r in report.collect()}
+    out = ST.published_load(spark, out)
+    assert counts == {n: tuple(spark.read.parquet(os.path.join(out, kind, n)).count() for kind in ("clean", "quarantine"))
+                      for n in LOAD_ORDER}
+    assert counts["article"] == (0, 0) and counts["coach"] == (0, raw["coach"].distinct().count())
+
+
 def test_failed_load_keeps_the_tables_before_it(spark, odd_dir):
     raw, out = ST.read_raw_tables(spark, odd_dir), _tmp()
     ST.load_tables(raw, out, dt.date(2026, 1, 1))
